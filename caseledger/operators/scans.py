@@ -41,7 +41,7 @@ def running_sums(
     for name in names:
         local = local.withColumn(f"_v_{name}", values[name].cast("long"))
     local = local.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in names])
-    totals = local.groupBy(*by, slice_col).agg(*[F.max(f"_l_{n}").alias(f"_t_{n}") for n in names])
+    totals = local.groupBy(*by, slice_col).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     carry_w = Window.partitionBy(*by).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by, slice_col,
