@@ -228,7 +228,7 @@ def _openers(events: DataFrame, settings: Settings) -> DataFrame:
     return segmented(events, settings).where(F.col("is_opener"))
 
 
-def case_outcomes(seg: DataFrame) -> DataFrame:
+def case_outcomes(seg: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """What became of each accepted event: ``seq, outcome, reason, case_id``.
 
     An ``O`` opens a case (``inserted``) or finds one open (``deduped``,
@@ -251,4 +251,5 @@ def case_outcomes(seg: DataFrame) -> DataFrame:
     return seg.select(
         "seq", outcome.alias("outcome"), reason.alias("reason"),
         F.when(kind == "O", F.col("case_id")).alias("case_id"),
+        *(extra or []),
     )
