@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from caseledger.functions.timeutil import floor_seconds_between, iso_ms
 from caseledger.operators.scans import previous_values, running_sums, time_slice
+from caseledger.session import cut_lineage
 from caseledger.schemas import CASE_COLUMNS
 from caseledger.settings import DEFAULTS, Settings
 
@@ -45,17 +46,20 @@ def _is(kind: str | tuple[str, ...]) -> Column:
     return F.col("kind").isin(*kinds)
 
 
-def segmented(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def segmented(events: DataFrame, settings: Settings = DEFAULTS, materialize: bool = False) -> DataFrame:
     """Accepted events annotated with their segment and the segment's opener.
 
     Adds ``slice``, ``seg``, ``open_seq`` (NULL when the segment has no opener),
     the opener's ``open_kind``, ``open_at``, ``open_date``, ``open_payload_at``,
     ``open_team_uuid``, ``open_team_name``, the segment's ``case_id``, and the
-    flags ``in_case`` and ``is_opener``.
+    flags ``in_case`` and ``is_opener``. With ``materialize`` the numbered
+    events and the result are checkpointed, since each feeds two branches.
     """
     ev = events.withColumn("slice", time_slice(F.col("received_at"), settings.scan_slice_seconds))
     ev = running_sums(ev, [CONV], "seq", "slice", {"_x_through": _is("X").cast("long")})
     ev = ev.withColumn("seg", F.col("_x_through") - _is("X").cast("long")).drop("_x_through")
+    if materialize:
+        ev = cut_lineage(ev)
 
     opener = F.struct(
         F.col("seq").alias("open_seq"),
@@ -76,12 +80,13 @@ def segmented(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.col(CONV), F.lit("::"), iso_ms(F.col("open_at")),
         F.when(F.col("open_kind") == "I", F.lit("::inferred")).otherwise(F.lit("")),
     )
-    return (
+    out = (
         ev.join(openers, [CONV, "seg"], "left")
         .withColumn("case_id", F.when(F.col("open_seq").isNotNull(), case_id))
         .withColumn("in_case", F.coalesce(F.col("seq") >= F.col("open_seq"), F.lit(False)))
         .withColumn("is_opener", F.coalesce(F.col("seq") == F.col("open_seq"), F.lit(False)))
     )
+    return cut_lineage(out) if materialize else out
 
 
 def first_responses(seg: DataFrame) -> DataFrame:
@@ -96,27 +101,20 @@ def first_responses(seg: DataFrame) -> DataFrame:
     marks = marks.withColumn("level", F.when(F.col("is_opener"), F.col("_d")).otherwise(F.col("_d") + 1))
     marks = running_sums(marks, [CONV, "level"], "seq", "slice",
                          {"_n_open": F.col("_up"), "_n_reply": F.col("_down")})
-    openers = marks.where(F.col("is_opener")).select(
-        CONV, "level",
-        (F.col("_n_open") + F.when(F.col("level") <= 0, 1).otherwise(0)).alias("_k"),
-        F.col("seq").alias("open_seq"),
-        F.col("received_at").alias("_opened_at"),
-    )
-    replies = marks.where(~F.col("is_opener")).select(
-        CONV, "level",
-        F.col("_n_reply").alias("_k"),
-        F.col("received_at").alias("first_response_at_utc"),
-        F.col("agent_email").alias("first_response_agent_email"),
-    )
-    return (
-        openers.join(replies, [CONV, "level", "_k"], "left")
-        .select(
-            "open_seq",
-            F.col("first_response_at_utc").isNotNull().alias("answered"),
-            "first_response_at_utc",
-            "first_response_agent_email",
-            floor_seconds_between(F.col("_opened_at"), F.col("first_response_at_utc")).alias("first_response_seconds"),
-        )
+    # Within a level the k-th opener meets the k-th reply (shifted by one on levels <= 0),
+    # so each (conversation, level, k) holds at most one of each: one aggregate pairs them.
+    k = F.when(F.col("is_opener"), F.col("_n_open") + F.when(F.col("level") <= 0, 1).otherwise(0)).otherwise(
+        F.col("_n_reply"))
+    opener = F.when(F.col("is_opener"), F.struct(F.col("seq").alias("open_seq"), F.col("received_at").alias("at")))
+    reply = F.when(~F.col("is_opener"), F.struct(F.col("received_at").alias("at"), F.col("agent_email").alias("agent")))
+    pairs = marks.groupBy(CONV, "level", k.alias("_k")).agg(
+        F.max(opener).alias("_o"), F.max(reply).alias("_r"))
+    return pairs.where(F.col("_o").isNotNull()).select(
+        F.col("_o.open_seq").alias("open_seq"),
+        F.col("_r").isNotNull().alias("answered"),
+        F.col("_r.at").alias("first_response_at_utc"),
+        F.col("_r.agent").alias("first_response_agent_email"),
+        floor_seconds_between(F.col("_o.at"), F.col("_r.at")).alias("first_response_seconds"),
     )
 
 
@@ -189,9 +187,13 @@ def case_rows(seg: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def build_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole case table from accepted events: one row per case, keyed by ``open_seq``."""
-    seg = segmented(events, settings)
+def build_cases(events: DataFrame, settings: Settings = DEFAULTS, materialize: bool = False) -> DataFrame:
+    """The whole case table from accepted events: one row per case, keyed by ``open_seq``.
+
+    ``materialize`` checkpoints the shared intermediate steps (jobs use it;
+    the result is the same either way).
+    """
+    seg = segmented(events, settings, materialize)
     cases = case_rows(seg, settings)
     responses = first_responses(seg)
     return cases.join(responses, "open_seq", "left").select(*CASE_COLUMNS)

@@ -37,11 +37,13 @@ def running_sums(
     names = list(values)
     local_w = (Window.partitionBy(*by, slice_col).orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = df
+    base = df
     for name in names:
-        local = local.withColumn(f"_v_{name}", values[name].cast("long"))
-    local = local.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in names])
-    totals = local.groupBy(*by, slice_col).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+        base = base.withColumn(f"_v_{name}", values[name].cast("long"))
+    # Slice totals come from the input rows (partially aggregated), not from the windowed rows,
+    # so the window runs once and only the small summary is joined back.
+    totals = base.groupBy(*by, slice_col).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    local = base.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in names])
     carry_w = Window.partitionBy(*by).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by, slice_col,
@@ -69,14 +71,14 @@ def previous_values(
     names = list(values)
     local_w = (Window.partitionBy(*by, slice_col).orderBy(order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    local = df
+    base = df
     for name in names:
-        local = local.withColumn(f"_v_{name}", values[name])
-    local = local.select(
-        "*", *[F.last(f"_v_{n}", ignorenulls=True).over(local_w).alias(f"_l_{n}") for n in names])
-    totals = local.groupBy(*by, slice_col).agg(
+        base = base.withColumn(f"_v_{name}", values[name])
+    totals = base.groupBy(*by, slice_col).agg(
         *[F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col(order))).alias(f"_t_{n}")
           for n in names])
+    local = base.select(
+        "*", *[F.last(f"_v_{n}", ignorenulls=True).over(local_w).alias(f"_l_{n}") for n in names])
     carry_w = Window.partitionBy(*by).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by, slice_col,

@@ -136,7 +136,7 @@ def ingest_webhook_log(spark: SparkSession, tables_dir: str, path: str | None =
 
 
 def _segmented(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
-    return cases.segmented(accepted_events(spark, tables_dir, settings), settings)
+    return cases.segmented(accepted_events(spark, tables_dir, settings), settings, materialize=True)
 
 
 def opened_cases_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -186,7 +186,7 @@ def abandonment_stamps_job(spark: SparkSession, tables_dir: str, settings: Setti
 
 def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole case table rebuilt from the log (not written)."""
-    return cases.build_cases(accepted_events(spark, tables_dir, settings), settings)
+    return cases.build_cases(accepted_events(spark, tables_dir, settings), settings, materialize=True)
 
 
 def write_cases(spark: SparkSession, case_table: DataFrame, path: str) -> DataFrame:
