@@ -103,3 +103,36 @@ def test_stale_cases_before_the_range_are_carried_in(spark):
                                  as_of=dt.datetime(2024, 4, 12, tzinfo=dt.timezone.utc)).collect()
     assert [(r["dia"], r["casos_abiertos"], r["pct_abandonados_24h"]) for r in out] == [
         (dt.date(2024, 4, 1), 1, 100.0)]
+
+
+def test_approximate_percentiles_stay_within_one_percent_rank_error(spark, data_root):
+    import math
+    import os
+    from collections import defaultdict
+
+    from caseledger.operators.filters import CONDITIONAL, agent_by
+    from caseledger.sources import tables
+
+    cases = tables.stored_cases(spark, os.path.join(data_root, "sf0.1"))
+    approx = {(r["dia"], r["team_uuid"], r["team_name"], r["agent_email"]): r
+              for r in reports.frt_percentiles_approx(cases, "2024-03-01", "2024-05-31").collect()}
+    exact = {(r["dia"], r["team_uuid"], r["team_name"], r["agent_email"]): r
+             for r in reports.frt_daily(cases, "2024-03-01", "2024-05-31").collect()}
+    seconds = defaultdict(list)
+    for r in cases.select("local_date", "team_uuid", "team_name", agent_by(CONDITIONAL).alias("a"), "answered",
+                          "first_response_seconds").collect():
+        if r["answered"] and r["first_response_seconds"] is not None:
+            seconds[(r["local_date"], r["team_uuid"], r["team_name"], r["a"])].append(r["first_response_seconds"])
+    assert set(approx) == set(exact)
+    for key, row in approx.items():
+        for col in ("casos_abiertos", "casos_respondidos", "avg_frt_seconds"):
+            assert row[col] == exact[key][col]
+        values = sorted(seconds.get(key, []))
+        n = len(values)
+        if n == 0:
+            assert row["median_frt_seconds"] == 0 and row["p90_frt_seconds"] == 0
+            continue
+        for col, lo, hi in (("median_frt_seconds", 0.49, 0.51), ("p90_frt_seconds", 0.89, 0.91)):
+            lo_rank = min(max(math.floor(lo * n), 1), n)
+            hi_rank = min(max(math.ceil(hi * n), 1), n)
+            assert values[lo_rank - 1] <= row[col] <= values[hi_rank - 1], (key, col)
