@@ -28,11 +28,6 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def present(v: Column) -> Column:
-    """The key exists, whatever its value (JSON null included)."""
-    return v.isNotNull()
-
-
 def is_null(v: Column) -> Column:
     """The key exists and holds JSON null."""
     return F.coalesce(F.is_variant_null(v), F.lit(False))
@@ -47,10 +42,6 @@ def is_string(v: Column) -> Column:
     return F.coalesce(json_type(v) == "STRING", F.lit(False))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT"), F.lit(False))
-
-
 def is_integer(v: Column) -> Column:
     """A JSON integral number (no fraction, no exponent form holding a fraction)."""
     return F.coalesce(json_type(v).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit(False)) | (
@@ -72,31 +63,11 @@ def is_string_array(v: Column) -> Column:
     )
 
 
-def optional_string(v: Column) -> Column:
-    """Absent, or a string (JSON null fails)."""
-    return v.isNull() | is_string(v)
-
-
-def nullable_string(v: Column) -> Column:
-    """Absent, JSON null, or a string."""
-    return v.isNull() | is_null(v) | is_string(v)
-
-
-def required_text(v: Column) -> Column:
-    """A non-empty string."""
-    return is_string(v) & (F.length(as_text(v)) > 0)
-
-
 def as_text(v: Column) -> Column:
     """The string held by a variant; NULL when absent, JSON null or not a string."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def loose_text(v: Column) -> Column:
-    """A scalar rendered as text (strings as-is, numbers in JSON form); NULL when absent or null."""
-    return F.when(~is_null(v), F.try_variant_get(v, "$", "string"))
-
-
 def first_non_empty(*values: Column) -> Column:
     """First value that is a non-empty string (JS ``a || b || c``)."""
     return F.coalesce(*[F.nullif(x, F.lit("")) for x in values])

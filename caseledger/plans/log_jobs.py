@@ -103,14 +103,14 @@ def event_outcomes_job(spark: SparkSession, tables_dir: str, path: str | None =
     """Write and return the outcome of every log row."""
     cl = classified_log(spark, tables_dir, settings)
     target = _out(spark, path, "event-outcomes")
-    outcomes.event_outcomes(cl, settings).write.mode("overwrite").parquet(target)
+    outcomes.event_outcomes(cl, settings, materialize=True).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(*outcomes.OUTCOME_COLUMNS)
 
 
 def outcome_summary_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log rows per local day, outcome and reason, with their share of the day."""
     cl = classified_log(spark, tables_dir, settings)
-    return outcomes.outcome_summary(outcomes.event_outcomes(cl, settings, with_day=True))
+    return outcomes.outcome_summary(outcomes.event_outcomes(cl, settings, with_day=True, materialize=True))
 
 
 def ingest_webhook_log(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -124,7 +124,7 @@ def ingest_webhook_log(spark: SparkSession, tables_dir: str, path: str | None =
     cl = classified_log(spark, tables_dir, settings)
     root = _out(spark, path, "ingest").rstrip("/")
     ingest.quarantine(cl).write.mode("overwrite").parquet(f"{root}/quarantine")
-    outcomes.event_outcomes(cl, settings).write.mode("overwrite").parquet(f"{root}/outcomes")
+    outcomes.event_outcomes(cl, settings, materialize=True).write.mode("overwrite").parquet(f"{root}/outcomes")
     (ingest.ingest_events(cl).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(f"{root}/events"))
     return spark.read.parquet(f"{root}/events").select(*EVENT_COLUMNS)

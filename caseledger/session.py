@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,14 +62,3 @@ def cut_lineage(df, spark: SparkSession | None = None):
     """
     checkpoint_root(spark or df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent of a local output path (no-op for cluster storage)."""
-    if is_local_path(path):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(os.path.dirname(local.rstrip("/")) or ".", exist_ok=True)

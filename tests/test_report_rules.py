@@ -136,3 +136,30 @@ def test_approximate_percentiles_stay_within_one_percent_rank_error(spark, data_
             lo_rank = min(max(math.floor(lo * n), 1), n)
             hi_rank = min(max(math.ceil(hi * n), 1), n)
             assert values[lo_rank - 1] <= row[col] <= values[hi_rank - 1], (key, col)
+
+
+def test_backfills_and_migration_are_idempotent(spark, medium_dir):
+    from caseledger.operators import maintenance
+    from caseledger.sources import tables
+
+    stored = tables.stored_cases(spark, medium_dir)
+    once = maintenance.backfill_abandonment(maintenance.backfill_response_agent(maintenance.backfill_assigned_at(stored)))
+    twice = maintenance.backfill_abandonment(maintenance.backfill_response_agent(maintenance.backfill_assigned_at(once)))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    history = maintenance.migrate_case_history(tables.legacy_cases(spark, medium_dir), stored)
+    again = maintenance.migrate_case_history(tables.legacy_cases(spark, medium_dir), history)
+    assert sorted(map(tuple, history.collect())) == sorted(map(tuple, again.collect()))
+    assert history.count() == history.select("case_id").distinct().count()
+
+
+def test_export_replaces_folder_and_round_trips(spark, medium_dir, out_dir):
+    import os
+
+    from caseledger.plans import case_reports
+
+    target = os.path.join(out_dir, "export")
+    first = case_reports.export_attended_daily(spark, medium_dir, path=target).collect()
+    second = case_reports.export_attended_daily(spark, medium_dir, path=target).collect()
+    assert first == second
+    report = case_reports.attended_daily_report(spark, medium_dir).collect()
+    assert [(r["dia"].isoformat(), r[1], r[2], r[3]) for r in report] == [tuple(r) for r in second]
