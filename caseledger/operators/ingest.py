@@ -423,7 +423,7 @@ def classified(log: DataFrame, settings: Settings = DEFAULTS, keep_bodies: str =
     to the shared checkpoint folder, and every later step reads it. Reading
     the parsed result back matters beyond re-use: filters on derived columns
     would otherwise be pushed below the projection and re-evaluate the JSON
-    once per reference.
+    once per use.
 
     ``keep_bodies`` is ``rejected`` (bodies kept only for the quarantine),
     ``messages`` (also for first-delivery archiving) or ``all``.
