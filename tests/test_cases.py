@@ -177,8 +177,11 @@ def test_tiny_slices_match_one_slice(spark):
     assert [normalize_row(r) for r in fine] == [normalize_row(r) for r in coarse]
 
 
-def test_real_log_matches_sequential_model(spark, medium_dir):
-    log = read_log_table(spark, medium_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_real_log_matches_sequential_model(spark, data_root, folder):
+    import os
+
+    log = read_log_table(spark, os.path.join(data_root, folder))
     ev = ingest.ingest_events(ingest.classified(log))
     rows = [r.asDict() for r in ev.collect()]
     _compare([r.asDict() for r in cases.build_cases(ev).collect()], case_model.build_cases(rows))
