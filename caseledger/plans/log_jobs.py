@@ -19,7 +19,7 @@ from caseledger import session
 from caseledger.functions.timeutil import parse_date_range
 from caseledger.operators import cases, ingest, outcomes, rollups
 from caseledger.plans import reports
-from caseledger.plans.defaults import day_span, resolve_as_of, resolve_range
+from caseledger.plans.defaults import resolve_as_of, resolve_range
 from caseledger.schemas import CASE_COLUMNS, EVENT_COLUMNS
 from caseledger.settings import DEFAULTS, Settings
 from caseledger.sources.event_log import read_log_table
@@ -258,8 +258,3 @@ def team_daily_detail_job(spark: SparkSession, tables_dir: str, team_uuid: str |
     a, b = resolve_range(team_days, desde, hasta)
     start, end = parse_date_range(a, b)
     return rollups.team_daily_detail(team_days, team_uuid, start, end)
-
-
-def log_day_span(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS):
-    """First and last local day of accepted events."""
-    return day_span(accepted_events(spark, tables_dir, settings))
