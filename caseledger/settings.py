@@ -27,6 +27,12 @@ class Settings:
     # events for the ordered scans of case reconstruction. A slice is the
     # largest unit of work one task receives for a single conversation.
     scan_slice_seconds: int = 3600
+    # A conversation with more than this many events in one slice is sliced
+    # finer there, ``hot_slice_seconds`` wide.
+    hot_slice_rows: int = 1_000_000
+    hot_slice_seconds: int = 60
+    # The list of hot slices is broadcast only up to this many entries.
+    hot_slice_broadcast_limit: int = 100_000
 
 
 DEFAULTS = Settings()
