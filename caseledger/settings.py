@@ -33,6 +33,11 @@ class Settings:
     hot_slice_seconds: int = 60
     # The list of hot slices is broadcast only up to this many entries.
     hot_slice_broadcast_limit: int = 100_000
+    # Streaming only: drop from state an unanswered case closed more than this
+    # many days before the conversation's latest event. ``None`` keeps every
+    # such case, exactly as the batch rebuild does, since a late reply may
+    # still answer it; setting it bounds state at the cost of that exactness.
+    waiting_case_days: int | None = None
 
 
 DEFAULTS = Settings()

@@ -96,3 +96,26 @@ def test_json_and_parquet_landings_read_the_same(spark, small_dir, out_dir):
     write_event_log_json(log, os.path.join(out_dir, "json"))
     back = read_event_log(spark, os.path.join(out_dir, "json"), "json")
     assert _rows(back) == _rows(log)
+
+
+def test_opt_in_expiry_forgets_old_unanswered_cases():
+    from caseledger.settings import Settings
+    from caseledger.streaming.case_state import DAY_MS, ConversationCases
+
+    def ev(seq, kind, t, agent=None):
+        return {"seq": seq, "kind": kind, "conversation_href": "c", "received_at": t, "local_date": "2024-05-01",
+                "team_uuid": "t", "team_name": "T", "has_agent": agent is not None, "agent_email": agent,
+                "payload_at": None, "assignment_at": t}
+
+    old = [ev(1, "I", 0), ev(2, "X", 1000)]
+    late_reply = [ev(3, "S", 10 * DAY_MS, "a@x.test")]
+    exact = ConversationCases(None, Settings())
+    exact.run(old)
+    exact.run(late_reply)
+    assert exact.final and exact.final[-1]["answered"]
+    bounded = ConversationCases(None, Settings(waiting_case_days=5))
+    bounded.run(old)
+    bounded.run([ev(3, "C", 9 * DAY_MS, "a@x.test")])
+    assert not bounded.waiting and not bounded.cases
+    bounded.run(late_reply)
+    assert not any(c.get("answered") for c in bounded.final)
