@@ -67,6 +67,7 @@ JOBS = {
 OPTIONS = {
     "desde": str, "hasta": str, "as_of": str, "team": str, "agent": str, "team_uuid": str,
     "hours": int, "max_seconds": int, "k": int, "order": str, "path": str, "root": str, "log_dir": str,
+    "events_path": str,
 }
 
 

@@ -20,7 +20,7 @@ from caseledger.functions.timeutil import parse_date_range
 from caseledger.operators import cases, ingest, outcomes, rollups
 from caseledger.plans import reports
 from caseledger.plans.defaults import resolve_as_of, resolve_range
-from caseledger.schemas import CASE_COLUMNS, EVENT_COLUMNS
+from caseledger.schemas import CASE_COLUMNS, EVENT, EVENT_COLUMNS
 from caseledger.settings import DEFAULTS, Settings
 from caseledger.sources.event_log import read_log_table
 
@@ -32,11 +32,24 @@ def classified_log(spark: SparkSession, tables_dir: str, settings: Settings = DE
     return ingest.classified(read_log_table(spark, tables_dir), settings, keep_bodies)
 
 
-def accepted_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Accepted, deduplicated events of the log."""
+def accepted_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
+                    events_path: str | None = None) -> DataFrame:
+    """Accepted, deduplicated events of the log.
+
+    With ``events_path`` they are read from the events folder an earlier
+    :func:`ingest_webhook_log` run published, instead of parsing the log again.
+    """
+    if events_path is not None:
+        session.prepare(spark)
+        return read_published_events(spark, events_path)
     return ingest.ingest_events(classified_log(spark, tables_dir, settings))
 
 
+def read_published_events(spark: SparkSession, events_path: str) -> DataFrame:
+    """Accepted events as published by :func:`ingest_webhook_log` (partitioned by ``local_date``)."""
+    return spark.read.schema(EVENT).parquet(events_path).select(*EVENT_COLUMNS)
+
+
 def _out(spark: SparkSession, path: str | None, name: str) -> str:
     return path or session.scratch_path(spark, name)
 
@@ -184,9 +197,10 @@ def abandonment_stamps_job(spark: SparkSession, tables_dir: str, settings: Setti
         "open_seq", "was_abandoned_24h")
 
 
-def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole case table rebuilt from the log (not written)."""
-    return cases.build_cases(accepted_events(spark, tables_dir, settings), settings, materialize=True)
+def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
+                  events_path: str | None = None) -> DataFrame:
+    """The whole case table rebuilt from the log, or from published events (not written)."""
+    return cases.build_cases(accepted_events(spark, tables_dir, settings, events_path), settings, materialize=True)
 
 
 def write_cases(spark: SparkSession, case_table: DataFrame, path: str) -> DataFrame:
@@ -197,22 +211,23 @@ def write_cases(spark: SparkSession, case_table: DataFrame, path: str) -> DataFr
 
 
 def build_conversation_cases(spark: SparkSession, tables_dir: str, path: str | None = None,
-                             settings: Settings = DEFAULTS) -> DataFrame:
+                             settings: Settings = DEFAULTS, events_path: str | None = None) -> DataFrame:
     """Rebuild the case table from the whole log and write it by opening day."""
-    return write_cases(spark, rebuilt_cases(spark, tables_dir, settings), _out(spark, path, "cases"))
+    return write_cases(spark, rebuilt_cases(spark, tables_dir, settings, events_path), _out(spark, path, "cases"))
 
 
 def attended_daily_from_log(spark: SparkSession, tables_dir: str, desde=None, hasta=None,
-                            settings: Settings = DEFAULTS) -> DataFrame:
+                            settings: Settings = DEFAULTS, events_path: str | None = None) -> DataFrame:
     """From the raw log to same-day attention per opening day, in one job."""
-    built = session.cut_lineage(rebuilt_cases(spark, tables_dir, settings))
+    built = session.cut_lineage(rebuilt_cases(spark, tables_dir, settings, events_path))
     return reports.attended_daily(built, *resolve_range(built, desde, hasta), settings)
 
 
 def agent_scorecard_from_log(spark: SparkSession, tables_dir: str, desde=None, hasta=None, max_seconds: int = 300,
-                             k: int = 100, team=None, as_of=None, settings: Settings = DEFAULTS) -> DataFrame:
+                             k: int = 100, team=None, as_of=None, settings: Settings = DEFAULTS,
+                             events_path: str | None = None) -> DataFrame:
     """From the raw log to the weighted agent scorecard, in one job."""
-    built = session.cut_lineage(rebuilt_cases(spark, tables_dir, settings))
+    built = session.cut_lineage(rebuilt_cases(spark, tables_dir, settings, events_path))
     a, b = resolve_range(built, desde, hasta)
     return reports.agent_composite_ranking(built, a, b, max_seconds, k, team,
                                            resolve_as_of(built, as_of, settings=settings), settings)
@@ -239,9 +254,10 @@ def write_by_day(df: DataFrame, path: str) -> None:
 
 
 def build_daily_rollups(spark: SparkSession, tables_dir: str, path: str | None = None,
-                        settings: Settings = DEFAULTS) -> DataFrame:
+                        settings: Settings = DEFAULTS, events_path: str | None = None) -> DataFrame:
     """Rebuild both rollup tables from the log; return the team table read back."""
-    events = session.cut_lineage(accepted_events(spark, tables_dir, settings).where(F.col("kind").isin("I", "S")))
+    events = session.cut_lineage(
+        accepted_events(spark, tables_dir, settings, events_path).where(F.col("kind").isin("I", "S")))
     root = _out(spark, path, "rollups").rstrip("/")
     write_by_day(rollups.conversation_day_rollup(events), f"{root}/conversation_day")
     write_by_day(rollups.team_day_rollup(events), f"{root}/team_day")

@@ -200,3 +200,16 @@ def test_real_log_matches_sequential_model(spark, data_root, folder):
     ev = ingest.ingest_events(ingest.classified(log))
     rows = [r.asDict() for r in ev.collect()]
     _compare([r.asDict() for r in cases.build_cases(ev).collect()], case_model.build_cases(rows))
+
+
+def test_cases_from_published_events_equal_cases_from_the_log(spark, small_dir, out_dir):
+    import os
+
+    from caseledger.plans import log_jobs
+
+    published = os.path.join(out_dir, "ingest")
+    log_jobs.ingest_webhook_log(spark, small_dir, path=published)
+    from_log = log_jobs.rebuilt_cases(spark, small_dir)
+    from_events = log_jobs.rebuilt_cases(spark, small_dir, events_path=os.path.join(published, "events"))
+    assert sorted(map(normalize_row, (r.asDict() for r in from_log.collect())), key=lambda r: r["open_seq"]) == \
+        sorted(map(normalize_row, (r.asDict() for r in from_events.collect())), key=lambda r: r["open_seq"])
