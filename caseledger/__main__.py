@@ -56,6 +56,8 @@ JOBS = {
     "pending_recent": case_reports.pending_recent_report,
     "opened_daily": case_reports.opened_daily_report,
     "contact_hours": case_reports.contact_hours_report,
+    "open_case_snapshot": case_reports.open_case_snapshot_report,
+    "frt_sla_by_team": case_reports.frt_sla_by_team_report,
     "report_refresh": case_reports.refresh_reports,
     "apply_annotation_changes": table_jobs.apply_annotation_changes,
     "migrate_case_history": table_jobs.migrate_case_history_job,

@@ -201,6 +201,18 @@ def pending_recent_report(spark: SparkSession, tables_dir: str, hours: int = 168
     return reports.pending_recent(cases, hours, resolve_as_of(cases, as_of), team, agent)
 
 
+def open_case_snapshot_report(spark: SparkSession, tables_dir: str, as_of=None):
+    """Cases still open at ``as_of`` with their age, owner, last message and staleness."""
+    cases = _cases(spark, tables_dir)
+    return reports.open_case_snapshot(cases, resolve_as_of(cases, as_of))
+
+
+def frt_sla_by_team_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None, max_seconds: int = 3600):
+    """Share of answered cases within ``max_seconds`` (default one hour) per team over the range."""
+    cases = _cases(spark, tables_dir)
+    return reports.frt_sla_by_team(cases, *resolve_range(cases, desde, hasta), max_seconds)
+
+
 def contact_hours_report(spark: SparkSession, tables_dir: str, as_of=None):
     """Cases opened in the 7 days before ``as_of`` by local hour."""
     cases = _cases(spark, tables_dir)

@@ -534,6 +534,42 @@ def abandoned_live_recent(cases: DataFrame, hours: int = 24, as_of=None, team=No
     return abandoned_live_days(cases, start, end, instant, team, agent, settings)
 
 
+# ---------------------------------------------------------------------------
+# Backlog triage and team SLA
+# ---------------------------------------------------------------------------
+
+
+def open_case_snapshot(cases: DataFrame, as_of=None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every case still open and opened by ``as_of``: owner, age in whole hours, last message, staleness.
+
+    A per-row projection of the open cases (no shuffle); ordered oldest first
+    by the caller if needed.
+    """
+    instant = resolve_as_of(as_of)
+    age_seconds = F.unix_seconds(F.lit(instant).cast("timestamp")) - F.unix_seconds(F.col("opened_received_at_utc"))
+    return cases.where(~F.col("is_closed") & (F.col("opened_received_at_utc") <= F.lit(instant))).select(
+        "case_id", "conversation_href", "team_uuid", "team_name",
+        agent_by(OWNER).alias("agent_email"),
+        F.col("local_date").alias("dia"),
+        "opened_received_at_utc",
+        F.call_function("div", age_seconds, F.lit(3600)).cast("long").alias("age_hours"),
+        "last_message_status", "last_inbound_at_utc",
+        stale_at(instant, settings).alias("stale_24h"),
+    )
+
+
+def frt_sla_by_team(cases: DataFrame, desde, hasta, max_seconds: int) -> DataFrame:
+    """Share of answered cases whose first response came within ``max_seconds``, per team over the range."""
+    _check_positive_int(max_seconds, "max_seconds")
+    answered = F.coalesce(F.col("answered"), F.lit(False))
+    out = filter_date_range(cases, desde, hasta).groupBy("team_uuid", "team_name").agg(
+        _count_if(answered).alias("casos_respondidos"),
+        _count_if(answered & (F.col("first_response_seconds") <= F.lit(max_seconds))).alias("casos_en_sla"),
+    )
+    return out.withColumn("pct_sla", pct(F.col("casos_en_sla"), F.col("casos_respondidos"))).orderBy(
+        F.col("team_name").asc_nulls_last(), F.col("team_uuid").asc_nulls_last())
+
+
 # ---------------------------------------------------------------------------
 # Contact hours
 # ---------------------------------------------------------------------------
