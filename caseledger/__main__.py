@@ -27,6 +27,7 @@ JOBS = {
     "build_conversation_cases": log_jobs.build_conversation_cases,
     "build_daily_rollups": log_jobs.build_daily_rollups,
     "team_daily_detail": log_jobs.team_daily_detail_job,
+    "conversation_day_detail": log_jobs.conversation_daily_detail_job,
     "attended_daily_from_log": log_jobs.attended_daily_from_log,
     "agent_scorecard_from_log": log_jobs.agent_scorecard_from_log,
     "attended_daily": case_reports.attended_daily_report,
@@ -69,7 +70,7 @@ JOBS = {
 OPTIONS = {
     "desde": str, "hasta": str, "as_of": str, "team": str, "agent": str, "team_uuid": str,
     "hours": int, "max_seconds": int, "k": int, "order": str, "path": str, "root": str, "log_dir": str,
-    "events_path": str,
+    "events_path": str, "conversation_href": str,
 }
 
 

@@ -248,6 +248,20 @@ def team_day_rollup_job(spark: SparkSession, tables_dir: str, settings: Settings
     return rollups.team_day_rollup(accepted_events(spark, tables_dir, settings))
 
 
+def conversation_daily_detail_job(spark: SparkSession, tables_dir: str, conversation_href: str | None = None,
+                                  desde=None, hasta=None, settings: Settings = DEFAULTS,
+                                  events_path: str | None = None) -> DataFrame:
+    """One conversation's daily rollup rows in a range (default: the conversation with the most days)."""
+    days = session.cut_lineage(rollups.conversation_day_rollup(
+        accepted_events(spark, tables_dir, settings, events_path)))
+    if conversation_href is None:
+        top = days.groupBy("conversation_href").count().orderBy(F.col("count").desc(), "conversation_href").first()
+        conversation_href = top["conversation_href"] if top else ""
+    a, b = resolve_range(days, desde, hasta)
+    start, end = parse_date_range(a, b)
+    return rollups.conversation_daily_detail(days, conversation_href, start, end)
+
+
 def write_by_day(df: DataFrame, path: str) -> None:
     """Write a day-keyed table, replacing only the days present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("local_date").parquet(path)
