@@ -64,6 +64,9 @@ def segmented(events: DataFrame, settings: Settings = DEFAULTS, materialize: boo
     flags ``in_case`` and ``is_opener``. With ``materialize`` the numbered
     events and the result are checkpointed, since each feeds two branches.
     """
+    if materialize:
+        # The hot-slice count and the scans both read the events; compute them once.
+        events = cut_lineage(events)
     ev = adaptive_time_slice(events, CONV, "received_at", settings.scan_slice_seconds,
                              _fine_seconds(settings), settings.hot_slice_rows, settings.hot_slice_broadcast_limit)
     ev = running_sums(ev, [CONV], "seq", "slice", {"_x_through": _is("X").cast("long")})
