@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from caseledger.functions import jsonvalue as J
 from caseledger.functions.timeutil import local_day, parse_instant
 from caseledger.schemas import EVENT_COLUMNS
+from caseledger.session import cut_lineage
 from caseledger.settings import DEFAULTS, Settings
 
 MESSAGE = "message_created"
@@ -435,11 +436,7 @@ def classified(log: DataFrame, settings: Settings = DEFAULTS, keep_bodies: str =
         "all": F.lit(True),
     }[keep_bodies]
     df = df.withColumn("body", F.when(F.coalesce(keep, F.lit(False)), F.col("body"))).select(*CLASSIFIED_COLUMNS)
-    if not materialize:
-        return df
-    from caseledger.session import cut_lineage
-
-    return cut_lineage(df)
+    return cut_lineage(df) if materialize else df
 
 
 def first_messages(candidates: DataFrame) -> DataFrame:
