@@ -75,6 +75,7 @@ def test_stream_outcomes_equal_batch(spark, streamed):
     assert _rows(got) == _rows(want)
     per_row = pipeline.all_outcomes(spark, streamed["root"])
     assert per_row.count() == per_row.select("seq").distinct().count() == 1000
+    assert _rows(pipeline.outcome_counts(spark, streamed["root"])) == _rows(want)
 
 
 def test_live_attention_equals_batch(spark, streamed):
