@@ -46,3 +46,16 @@ def test_contact_hours_broadcasts_only_the_hour_counts(spark, medium_dir):
     for line in plan.splitlines():
         if "BroadcastExchange" in line:
             assert "FileScan" not in line
+
+
+def test_reports_over_written_case_tables_prune_day_partitions(spark, small_dir, out_dir):
+    import os
+
+    from caseledger.plans import log_jobs, reports
+
+    path = os.path.join(out_dir, "cases")
+    log_jobs.build_conversation_cases(spark, small_dir, path=path)
+    stored = spark.read.parquet(path)
+    plan = _plan(reports.frt_daily(stored, "2024-05-03", "2024-05-05"))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert re.search(r"PartitionFilters: \[[^\]]*local_date", scan), scan
