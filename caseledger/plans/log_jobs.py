@@ -137,8 +137,11 @@ def ingest_webhook_log(spark: SparkSession, tables_dir: str, path: str | None =
     cl = classified_log(spark, tables_dir, settings)
     root = _out(spark, path, "ingest").rstrip("/")
     ingest.quarantine(cl).write.mode("overwrite").parquet(f"{root}/quarantine")
-    outcomes.event_outcomes(cl, settings, materialize=True).write.mode("overwrite").parquet(f"{root}/outcomes")
-    (ingest.ingest_events(cl).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # The dedup join feeds both the outcomes and the events: run it once.
+    deduped = session.cut_lineage(ingest.deduplicated(cl))
+    (outcomes.event_outcomes(cl, settings, materialize=True, deduped=deduped)
+     .write.mode("overwrite").parquet(f"{root}/outcomes"))
+    (ingest.accepted(deduped).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(f"{root}/events"))
     return spark.read.parquet(f"{root}/events").select(*EVENT_COLUMNS)
 
