@@ -217,9 +217,9 @@ def build_cases(events: DataFrame, settings: Settings = DEFAULTS, materialize: b
 # ---------------------------------------------------------------------------
 
 
-def opened_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def opened_cases(events: DataFrame, settings: Settings = DEFAULTS, materialize: bool = False) -> DataFrame:
     """Cases started by an opened event (``O`` openers)."""
-    return _openers(events, settings).where(F.col("open_kind") == "O").select(
+    return _openers(events, settings, materialize).where(F.col("open_kind") == "O").select(
         "open_seq", "case_id", CONV,
         F.col("open_at").alias("opened_received_at_utc"),
         F.col("open_payload_at").alias("opened_payload_created_at_utc"),
@@ -227,9 +227,9 @@ def opened_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def inferred_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def inferred_cases(events: DataFrame, settings: Settings = DEFAULTS, materialize: bool = False) -> DataFrame:
     """Cases started by an inbound message (``I`` openers), with their opening team and defaults."""
-    return _openers(events, settings).where(F.col("open_kind") == "I").select(
+    return _openers(events, settings, materialize).where(F.col("open_kind") == "I").select(
         "open_seq", "case_id", CONV,
         F.col("open_at").alias("opened_received_at_utc"),
         F.col("open_payload_at").alias("opened_payload_created_at_utc"),
@@ -239,8 +239,8 @@ def inferred_cases(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def _openers(events: DataFrame, settings: Settings) -> DataFrame:
-    return segmented(events, settings).where(F.col("is_opener"))
+def _openers(events: DataFrame, settings: Settings, materialize: bool) -> DataFrame:
+    return segmented(events, settings, materialize).where(F.col("is_opener"))
 
 
 def case_outcomes(seg: DataFrame, extra: list[str] | None = None) -> DataFrame:

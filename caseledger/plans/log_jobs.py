@@ -157,12 +157,12 @@ def _segmented(spark: SparkSession, tables_dir: str, settings: Settings) -> Data
 
 def opened_cases_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cases started by an opened event."""
-    return cases.opened_cases(accepted_events(spark, tables_dir, settings), settings)
+    return cases.opened_cases(accepted_events(spark, tables_dir, settings), settings, materialize=True)
 
 
 def inferred_cases_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cases started by an inbound message, with their opening team."""
-    return cases.inferred_cases(accepted_events(spark, tables_dir, settings), settings)
+    return cases.inferred_cases(accepted_events(spark, tables_dir, settings), settings, materialize=True)
 
 
 def case_teams_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
