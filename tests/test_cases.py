@@ -213,3 +213,12 @@ def test_cases_from_published_events_equal_cases_from_the_log(spark, small_dir,
     from_events = log_jobs.rebuilt_cases(spark, small_dir, events_path=os.path.join(published, "events"))
     assert sorted(map(normalize_row, (r.asDict() for r in from_log.collect())), key=lambda r: r["open_seq"]) == \
         sorted(map(normalize_row, (r.asDict() for r in from_events.collect())), key=lambda r: r["open_seq"])
+
+
+def test_opened_and_inferred_cases_partition_the_case_table(spark, small_dir):
+    from caseledger.plans import log_jobs
+
+    opened = {r["open_seq"] for r in log_jobs.opened_cases_job(spark, small_dir).collect()}
+    inferred = {r["open_seq"] for r in log_jobs.inferred_cases_job(spark, small_dir).collect()}
+    built = {r["open_seq"] for r in log_jobs.rebuilt_cases(spark, small_dir).collect()}
+    assert not opened & inferred and opened | inferred == built
