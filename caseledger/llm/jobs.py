@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import licenses, packing, quality, simhash
+from caseledger.llm import contamination, licenses, packing, quality, secrets, simhash
 from caseledger.sources.tables import table_path
 
 
@@ -51,3 +51,24 @@ def licensed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), joined(named).alias("base_labels"),
         joined(F.concat(named, F.col("spans.label"))).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.cover"), F.lit(0.0))).alias("score"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words inside benchmark passages, and the items that they come from."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = contamination.find_passages(documents(spark, tables_dir), benchmark)
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"),
+                        contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts by form, a checksum of those places, and all places."""
+    texts = documents(spark, tables_dir)
+    found = secrets.find_secrets(texts, secrets.train(secrets.labelled_words(texts)))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))

@@ -7,6 +7,8 @@ lower-cased. The byte tables give them to Python, the patterns to Spark.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 _UPPER = range(ord("A"), ord("Z") + 1)
 
 #: Lower-cases A to Z; ``bytes.split()`` then cuts at ASCII white space.
@@ -19,7 +21,16 @@ NOT_ALNUM = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(column):
-    """Lower-case A to Z and nothing else, in Spark."""
-    from pyspark.sql import functions as F
+    """Lower-case A to Z and nothing else, in Spark; texts that are all ASCII take the faster function."""
+    return F.when(F.octet_length(column) == F.length(column), F.lower(column)).otherwise(
+        F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
+def alnum_words(column):
+    """Array of a text's words of letters and digits, lower-cased; empty for null."""
+    return F.array_remove(F.split(lower_ascii(F.coalesce(column, F.lit(""))), NOT_ALNUM), "")
+
 
-    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+def let(value, body):
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
