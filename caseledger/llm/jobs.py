@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import contamination, licenses, packing, quality, secrets, simhash
+from caseledger.llm import (contamination, licenses, packing, page_text, pseudo_likelihood, quality, secrets, sharding, simhash,
+                            warc)
 from caseledger.sources.tables import table_path
 
 
@@ -72,3 +73,33 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
                         F.sha2(joined(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes."""
+    placed = sharding.assign(documents(spark, tables_dir), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    found = page_text.extract(spark.read.parquet(table_path(tables_dir, "pages")))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as it reads back from the web archives that this writes."""
+    archives = warc.archive_pages(spark.read.parquet(table_path(tables_dir, "pages")), least_bytes=1000)
+    found = warc.read_archives(spark, [r.archive for r in archives.select("archive").collect()])
+    page = lambda column: F.regexp_extract(column, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    response = F.col("record_type") == "response"
+    return found.select(
+        page("record_id").alias("page_id"), F.when(response, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(response, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all of them."""
+    return pseudo_likelihood.fit_and_score(documents(spark, tables_dir))

@@ -92,6 +92,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, most_bits: int
         F.col("row_id").alias(id_column), "fingerprint", "component_id")
 
 
+def keep_one(documents: DataFrame, shingle_words: int = 4, most_bits: int = 4, id_column: str = "doc_id",
+             text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, of one document per near-duplicate group: the one with the smallest id.
+
+    Rows that share an id, or have none, count as one document.
+    """
+    found = near_duplicates(documents, shingle_words, most_bits, id_column, text_column)
+    first = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id")).distinct()
+    return documents.join(first, documents[id_column].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates([id_column])
+
+
 def links(fingerprints: DataFrame, most_bits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct fingerprints that differ in at most ``most_bits`` bits, enough to connect all of them."""
     bands = _bands(fingerprints.count(), most_bits)
