@@ -9,6 +9,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: A date, or a date and time of day with an optional offset; a space may stand for the T.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 ISO_MS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -32,9 +34,18 @@ def iso_ms(ts: Column) -> Column:
     return F.date_format(ts, ISO_MS_UTC)
 
 
+def iso_timestamp(text: Column) -> Column:
+    """The instant of an ISO-8601 date or datetime: UTC when it has no offset, NULL for any other text.
+
+    A cast alone would also take times without a date, as of the current day,
+    as well as short fields, padding and region names.
+    """
+    return F.when(text.rlike(_ISO_INSTANT), text).try_cast("timestamp")
+
+
 def parse_instant(text: Column) -> Column:
-    """Parse ISO-8601 text into an instant: UTC when it has no offset, NULL when unparseable."""
-    return to_millis(text.try_cast("timestamp"))
+    """:func:`iso_timestamp` in whole milliseconds."""
+    return to_millis(iso_timestamp(text))
 
 
 def floor_seconds_between(start: Column, end: Column) -> Column:

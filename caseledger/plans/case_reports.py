@@ -7,12 +7,11 @@ instants to the end of its last local day (see :mod:`caseledger.plans.defaults`)
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseledger import session
+from caseledger.functions.timeutil import local_day
 from caseledger.operators import filters
 from caseledger.plans import reports
 from caseledger.plans.defaults import day_span, resolve_as_of, resolve_range
@@ -47,7 +46,8 @@ def attended_with_annotations_report(spark: SparkSession, tables_dir: str, desde
     """Same-day attention per day with that day's chart annotations."""
     cases = _cases(spark, tables_dir)
     notes = tables.annotations(spark, tables_dir)
-    return reports.attended_with_annotations(cases, notes, *resolve_range(cases, desde, hasta))
+    days = cases.select("local_date").union(notes.select("fecha"))
+    return reports.attended_with_annotations(cases, notes, *resolve_range(days, desde, hasta))
 
 
 def frt_daily_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None, team=None, agent=None):
@@ -135,17 +135,24 @@ def closed_same_day_report(spark: SparkSession, tables_dir: str, desde=None, has
 
 def abandoned_live_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None, as_of=None, team=None,
                           agent=None):
-    """Still-open and stale cases per day, team and owner.
+    """Still-open and stale cases per day, team and owner; stale ones from before ``desde`` come on their own days."""
+    cases = _cases(spark, tables_dir)
+    return reports.abandoned_live(cases, *resolve_range(cases, desde, hasta), resolve_as_of(cases, as_of), team, agent)
 
-    By default the range is the table's last seven days, so stale cases
-    opened earlier are carried in on their own days.
-    """
+
+def case_reopen_rate_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None) -> DataFrame:
+    """Share of closed cases whose conversation came back within 24 hours, per opening day and team."""
+    cases = _cases(spark, tables_dir)
+    return reports.case_reopen_rate(cases, *resolve_range(cases, desde, hasta))
+
+
+def backlog_trend_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None) -> DataFrame:
+    """Cases opened, closed and left open per day and team, up to the last day the table was written."""
     cases = _cases(spark, tables_dir)
-    if desde is None or hasta is None:
-        _, last = day_span(cases)
-        desde = desde or (last - dt.timedelta(days=6)).isoformat()
-        hasta = hasta or last.isoformat()
-    return reports.abandoned_live(cases, desde, hasta, resolve_as_of(cases, as_of), team, agent)
+    written = local_day(F.col("updated_at"), DEFAULTS.time_zone)
+    first = desde or day_span(cases)[0].isoformat()
+    last = hasta or day_span(cases.select(written.alias("day")), "day")[1].isoformat()
+    return reports.backlog_trend(cases, first, last)
 
 
 def abandoned_history_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None, as_of=None, team=None,
@@ -313,6 +320,7 @@ def refresh_reports(spark: SparkSession, tables_dir: str, desde=None, hasta=None
         "abandoned_live": reports.abandoned_live(cases, a, b, instant),
         "abandoned_history": reports.abandoned_history(cases, a, b, instant),
         "pending_daily": reports.pending_daily(cases, a, b),
+        "opened_daily": reports.opened_daily(cases, 168, instant),
         "contact_hours": reports.contact_hours(cases, instant),
     }
     base = (root or session.scratch_path(spark, "report-refresh")).rstrip("/")

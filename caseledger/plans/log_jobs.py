@@ -143,7 +143,7 @@ def ingest_webhook_log(spark: SparkSession, tables_dir: str, path: str | None =
      .write.mode("overwrite").parquet(f"{root}/outcomes"))
     (ingest.accepted(deduped).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(f"{root}/events"))
-    return spark.read.parquet(f"{root}/events").select(*EVENT_COLUMNS)
+    return read_published_events(spark, f"{root}/events")
 
 
 # ---------------------------------------------------------------------------
@@ -210,7 +210,7 @@ def write_cases(spark: SparkSession, case_table: DataFrame, path: str) -> DataFr
     """Write a case table by opening day, replacing only the days it holds; return it read back."""
     (case_table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("local_date").parquet(path))
-    return spark.read.parquet(path).select(*CASE_COLUMNS)
+    return spark.read.schema(case_table.schema).parquet(path).select(*CASE_COLUMNS)
 
 
 def build_conversation_cases(spark: SparkSession, tables_dir: str, path: str | None = None,

@@ -333,11 +333,12 @@ def _points(weighted: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def _duration_measures() -> list[Column]:
+def _duration_measures(timed_only: bool = False) -> list[Column]:
+    """``timed_only`` counts the closed cases that have a duration; otherwise all closed cases count."""
     closed = F.coalesce(F.col("is_closed"), F.lit(False))
     seconds = F.when(closed, F.col("duration_seconds"))
     return [
-        _count_if(closed).alias("conversaciones_cerradas"),
+        (F.count(seconds) if timed_only else _count_if(closed)).alias("conversaciones_cerradas"),
         F.sum(seconds).alias("_d_sum"),
         F.count(seconds).alias("_d_n"),
         F.percentile(seconds, F.array(F.lit(0.5), F.lit(0.9))).alias("_d_q"),
@@ -367,14 +368,14 @@ def duration_daily(cases: DataFrame, desde, hasta, team=None, agent=None) -> Dat
 def duration_agent_summary(cases: DataFrame, desde, hasta) -> DataFrame:
     """Duration stats per owner, the null owner kept."""
     df = filter_date_range(cases, desde, hasta)
-    out = df.groupBy(agent_by(OWNER).alias("agent_email")).agg(*_duration_measures())
+    out = df.groupBy(agent_by(OWNER).alias("agent_email")).agg(*_duration_measures(timed_only=True))
     return _duration_finish(out).orderBy(F.col("agent_email").asc_nulls_last()).select("agent_email", *DURATION_STATS)
 
 
 def duration_team_summary(cases: DataFrame, desde, hasta) -> DataFrame:
     """Duration stats per team uuid and name."""
     df = filter_date_range(cases, desde, hasta)
-    out = df.groupBy("team_uuid", "team_name").agg(*_duration_measures())
+    out = df.groupBy("team_uuid", "team_name").agg(*_duration_measures(timed_only=True))
     return _duration_finish(out).orderBy(F.col("team_name").asc_nulls_last(), F.col("team_uuid").asc_nulls_last()
                                          ).select("team_uuid", "team_name", *DURATION_STATS)
 
@@ -584,8 +585,11 @@ def contact_hours(cases: DataFrame, as_of=None, settings: Settings = DEFAULTS) -
     instant = resolve_as_of(as_of)
     opened = F.coalesce(F.col("opened_received_at_utc"), F.col("opened_payload_created_at_utc"))
     since = F.lit(instant) - F.make_dt_interval(days=F.lit(7))
+    received = F.col("opened_received_at_utc")
+    # Written per column, so that the scan skips older cases.
+    lately = (received >= since) | (received.isNull() & (F.col("opened_payload_created_at_utc") >= since))
     counts = (
-        cases.where(opened >= since)
+        cases.where(lately)
         .groupBy(local_hour(opened, settings.time_zone).cast("long").alias("hora_del_dia"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -603,3 +607,63 @@ def contact_hours(cases: DataFrame, as_of=None, settings: Settings = DEFAULTS) -
         .cast("long").alias("ranking_popularidad"),
     )
     return ranked.orderBy("hora_del_dia")
+
+
+# ---------------------------------------------------------------------------
+# Case flow
+# ---------------------------------------------------------------------------
+
+
+def case_reopen_rate(cases: DataFrame, desde, hasta) -> DataFrame:
+    """Per opening day and team: closed cases, and those whose conversation opened another within 24 hours of the close.
+
+    Openings are matched by conversation and day-long time slot, each close
+    looking into its own slot and the next, so a busy conversation is spread
+    over its days.
+    """
+    day = 86_400
+    slot = lambda column: F.floor(F.unix_seconds(column) / day)
+    closed = filter_date_range(cases, desde, hasta).where("is_closed").select(
+        "case_id", "conversation_href", "closed_received_at_utc", F.col("local_date").alias("dia"), "team_uuid", "team_name")
+    looks = closed.where("closed_received_at_utc IS NOT NULL").select(
+        "case_id", "conversation_href", "closed_received_at_utc",
+        F.explode(F.array(slot("closed_received_at_utc"), slot("closed_received_at_utc") + 1)).alias("slot"))
+    opened = cases.select(F.col("case_id").alias("next_id"), "conversation_href", F.col("opened_received_at_utc").alias("next_at"),
+                          slot("opened_received_at_utc").alias("slot"))
+    soon = ((F.col("next_id") != F.col("case_id")) & (F.col("next_at") >= F.col("closed_received_at_utc"))
+            & (F.col("next_at") <= F.col("closed_received_at_utc") + F.expr("INTERVAL 24 HOURS")))
+    reopened = looks.join(opened, ["conversation_href", "slot"]).where(soon).select("case_id").distinct()
+    marked = closed.join(reopened.withColumn("reopened", F.lit(True)), "case_id", "left")
+    out = marked.groupBy("dia", "team_uuid", "team_name").agg(
+        F.count(F.lit(1)).alias("casos_cerrados"), F.count("reopened").alias("casos_reabiertos"))
+    return out.withColumn("pct_reabiertos", pct(F.col("casos_reabiertos"), F.col("casos_cerrados"))).orderBy("dia", "team_name", "team_uuid")
+
+
+def backlog_trend(cases: DataFrame, desde, hasta, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per day and team: cases opened, cases closed and cases still open when the day ends.
+
+    Cases are first counted per team and day; only these counts are summed up
+    over the days.
+    """
+    first, last = parse_date_range(desde, hasta)
+    closing = F.when(F.col("is_closed"), local_day(F.col("closed_received_at_utc"), settings.time_zone))
+    day = F.col("local_date")
+    none = F.lit(0).cast("long")
+    waits = ~F.col("is_closed") | (closing > day)  # otherwise it never ends a day open
+    event = lambda when, opened, closed, change: F.struct(
+        when.alias("dia"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"), change.alias("change"))
+    events = cases.select("team_uuid", "team_name", F.explode(F.array(
+        event(day, 1, 0, F.when(waits, 1).otherwise(0)),
+        event(closing, 0, 1, F.when(waits, -1).otherwise(0)))).alias("e")).select("team_uuid", "team_name", "e.*").where("dia IS NOT NULL")
+    daily = events.groupBy("team_uuid", "team_name", "dia").agg(*(F.sum(c).alias(c) for c in ("opened", "closed", "change")))
+    calendar = daily.select("team_uuid", "team_name").distinct().select(
+        "team_uuid", "team_name", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dia"), none.alias("opened"),
+        none.alias("closed"), none.alias("change"))
+    summed = daily.union(calendar).groupBy("team_uuid", "team_name", "dia").agg(
+        F.sum("opened").alias("casos_abiertos"), F.sum("closed").alias("casos_cerrados"), F.sum("change").alias("change"))
+    so_far = Window.partitionBy("team_uuid", "team_name").orderBy("dia")
+    return (summed.withColumn("casos_pendientes", F.sum("change").over(so_far))
+            .where(F.col("dia").between(F.lit(first), F.lit(last))
+                   & (F.greatest("casos_abiertos", "casos_cerrados", "casos_pendientes") > 0))
+            .select("dia", "team_uuid", "team_name", "casos_abiertos", "casos_cerrados", "casos_pendientes")
+            .orderBy("dia", "team_name", "team_uuid"))

@@ -36,11 +36,6 @@ class Settings:
     # Streaming only: a micro-batch's distinct message uuids are broadcast
     # against the history of accepted uuids up to this many.
     dedup_broadcast_limit: int = 1_000_000
-    # Streaming only: drop from state an unanswered case closed more than this
-    # many days before the conversation's latest event. ``None`` keeps every
-    # such case, exactly as the batch rebuild does, since a late reply may
-    # still answer it; setting it bounds state at the cost of that exactness.
-    waiting_case_days: int | None = None
 
 
 DEFAULTS = Settings()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseledger.functions.rounding import mean_2dp, pct
-from caseledger.functions.timeutil import parse_date_range
+from caseledger.functions.timeutil import parse_date_range, parse_instant
 from caseledger.plans import reports
 from caseledger.schemas import STORED_CASE
 
@@ -163,3 +163,18 @@ def test_export_replaces_folder_and_round_trips(spark, medium_dir, out_dir):
     assert first == second
     report = case_reports.attended_daily_report(spark, medium_dir).collect()
     assert [(r["dia"].isoformat(), r[1], r[2], r[3]) for r in report] == [tuple(r) for r in second]
+
+
+def test_only_iso_texts_are_instants(spark):
+    texts = ["2024-05-03", "2024-05-03T01:02:03.456Z", "2024-05-03 01:02", "2024-05-03T01:02:03-03:00", "12:30", "2024-5-3",
+             " 2024-05-03", "2024-05-03T01:02:03 Europe/Paris", "2024-13-01", "2024-05-03\n", None]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant(F.col("t")).cast("string")).collect()]
+    assert found == ["2024-05-03 00:00:00", "2024-05-03 01:02:03.456", "2024-05-03 01:02:00", "2024-05-03 04:02:03", *[None] * 7]
+
+
+def test_closed_case_without_a_duration(spark):
+    cases = _cases(spark, [{"is_closed": True}, {"is_closed": True, "duration_seconds": 60}, {}])
+    day = ("2024-04-10", "2024-04-10")
+    assert [r.conversaciones_cerradas for r in reports.duration_daily(cases, *day).collect()] == [2]
+    for summary in (reports.duration_agent_summary, reports.duration_team_summary):
+        assert [(r.conversaciones_cerradas, r.avg_duration_seconds) for r in summary(cases, *day).collect()] == [(1, 60.0)]

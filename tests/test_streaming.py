@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from caseledger.operators import cases, ingest, outcomes, rollups
-from caseledger.plans import reports
+from caseledger.plans import log_jobs, reports
 from caseledger.schemas import CASE_COLUMNS, EVENT_COLUMNS
 from caseledger.sources.event_log import read_event_log, read_log_table
 from caseledger.streaming import jobs, pipeline
@@ -99,7 +101,7 @@ def test_json_and_parquet_landings_read_the_same(spark, small_dir, out_dir):
     assert _rows(back) == _rows(log)
 
 
-def test_opt_in_expiry_forgets_old_unanswered_cases():
+def test_late_reply_answers_an_old_closed_case():
     from caseledger.settings import Settings
     from caseledger.streaming.case_state import DAY_MS, ConversationCases
 
@@ -114,9 +116,32 @@ def test_opt_in_expiry_forgets_old_unanswered_cases():
     exact.run(old)
     exact.run(late_reply)
     assert exact.final and exact.final[-1]["answered"]
-    bounded = ConversationCases(None, Settings(waiting_case_days=5))
-    bounded.run(old)
-    bounded.run([ev(3, "C", 9 * DAY_MS, "a@x.test")])
-    assert not bounded.waiting and not bounded.cases
-    bounded.run(late_reply)
-    assert not any(c.get("answered") for c in bounded.final)
+
+
+def _log(spark, rows, path):
+    spark.createDataFrame([(seq, dt.datetime(2024, 5, 1, 12, 0, seq), body) for seq, body in rows],
+                          "seq long, received_at timestamp, body string").coalesce(1).write.mode("append").parquet(path)
+
+
+def test_table_of_part_files_whose_first_has_no_message(spark, out_dir):
+    """A small log made up for the test."""
+    def message(uuid, status):
+        return json.dumps({"event": "message_created", "payload": {
+            "uuid": uuid, "status": status, "channel": "whatsapp", "createdAt": "2024-05-01T12:00:00Z",
+            "contact": {"conversationHref": "c1", "source": "whatsapp", "assignedUser": "a@x.test"}}})
+
+    table = f"{out_dir}/webhook_log.parquet"
+    _log(spark, [(1, "{}"), (2, "not json")], table)
+    root = f"{out_dir}/run"
+    assert jobs.stream_cases_job(spark, out_dir, root=root).count() == 0
+    _log(spark, [(3, message("m1", "received")), (4, message("m2", "sent")), (5, message("m1", "received"))], table)
+    streamed = jobs.stream_cases_job(spark, out_dir, root=root).collect()
+    built = log_jobs.build_conversation_cases(spark, out_dir).collect()
+    assert streamed == built and [r.answered for r in built] == [True]
+
+
+def test_log_without_an_accepted_event(spark, out_dir):
+    _log(spark, [(1, "{}")], f"{out_dir}/webhook_log.parquet")
+    assert log_jobs.ingest_webhook_log(spark, out_dir).count() == 0
+    assert log_jobs.build_conversation_cases(spark, out_dir).count() == 0
+    assert jobs.stream_ingest_job(spark, out_dir).count() == 0
