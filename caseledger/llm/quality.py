@@ -118,7 +118,8 @@ def order_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, text_column
                     cost[i] += time.perf_counter() - began
         yield pa.RecordBatch.from_arrays([pa.array(range(len(rules))), pa.array(rejected / cost)], ["rule", "gain"])
 
-    sample = documents.select(text_column).limit(sample_rows)
+    # As one partition, the rows are read by one task that stops at the limit, and none are shuffled.
+    sample = documents.select(text_column).coalesce(1).limit(sample_rows)
     gains = dict.fromkeys(range(len(rules)), 0.0)
     for r in sample.mapInArrow(measured, "rule bigint, gain double").collect():
         gains[r.rule] += r.gain
