@@ -22,9 +22,8 @@ expressed here with ordered scans and aggregates per conversation, all in
 * everything else is a plain aggregate per case.
 
 All ordered scans run through :mod:`caseledger.operators.scans`, which splits
-each conversation into time slices (hourly, and by the minute where one
-conversation's hour is hot), so a conversation holding a large share of the
-log is spread over many tasks. Aggregates are partial (map-side
+each conversation into time slices of a minute, so a conversation holding a
+large share of the log is spread over many tasks. Aggregates are partial (map-side
 combined) and every join is on a key that is unique on one side.
 """
 
@@ -34,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseledger.functions.timeutil import floor_seconds_between, iso_ms
-from caseledger.operators.scans import adaptive_time_slice, previous_values, running_sums
+from caseledger.operators.scans import previous_values, running_sums, time_slice
 from caseledger.session import cut_lineage
 from caseledger.schemas import CASE_COLUMNS
 from caseledger.settings import DEFAULTS, Settings
@@ -47,14 +46,6 @@ def _is(kind: str | tuple[str, ...]) -> Column:
     return F.col("kind").isin(*kinds)
 
 
-def _fine_seconds(settings: Settings) -> int:
-    """The hot-slice width, reduced to a divisor of the slice width."""
-    fine = max(1, min(settings.hot_slice_seconds, settings.scan_slice_seconds))
-    while settings.scan_slice_seconds % fine:
-        fine -= 1
-    return fine
-
-
 def segmented(events: DataFrame, settings: Settings = DEFAULTS, materialize: bool = False) -> DataFrame:
     """Accepted events annotated with their segment and the segment's opener.
 
@@ -65,10 +56,8 @@ def segmented(events: DataFrame, settings: Settings = DEFAULTS, materialize: boo
     events and the result are checkpointed, since each feeds two branches.
     """
     if materialize:
-        # The hot-slice count and the scans both read the events; compute them once.
         events = cut_lineage(events)
-    ev = adaptive_time_slice(events, CONV, "received_at", settings.scan_slice_seconds,
-                             _fine_seconds(settings), settings.hot_slice_rows, settings.hot_slice_broadcast_limit)
+    ev = time_slice(events, "received_at", settings.scan_slice_seconds)
     ev = running_sums(ev, [CONV], "seq", "slice", {"_x_through": _is("X").cast("long")})
     ev = ev.withColumn("seg", F.col("_x_through") - _is("X").cast("long")).drop("_x_through")
     if materialize:

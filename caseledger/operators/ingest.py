@@ -92,7 +92,7 @@ def routed(log: DataFrame) -> DataFrame:
         .when(F.col("payload_from") == "body", F.col("v"))
     )
     df = df.select("*", payload_from.alias("payload_from")).select("*", p.alias("p"))
-    return df.drop("_is_object", "_event_v", "_payload_v", "_data_v", "_event")
+    return df.drop("_is_object", "_event_v", "_payload_v", "_data_v").withColumnRenamed("_event", "event")
 
 
 # ---------------------------------------------------------------------------
@@ -406,12 +406,16 @@ def classify(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .when((route == CONTACT) & F.col("conversation_href").isNull(), F.lit("missing_conversation_href"))
         .when((route == CONTACT) & ~F.col("has_agent"), F.lit("missing_assigned_user"))
     )
-    return df.withColumn("stage_outcome", outcome).withColumn("stage_reason", reason)
+    # What the platform says about a message or contact in events that are not ingested.
+    notice = F.when(route == UNSUPPORTED, F.struct(
+        "event", F.col("s_uuid").alias("subject_uuid"), F.col("s_status").alias("status")))
+    return (df.withColumn("stage_outcome", outcome).withColumn("stage_reason", reason)
+            .withColumn("notice", notice).withColumn("contact_uuid", F.when(route == MESSAGE, F.col("s_c_uuid"))))
 
 
 CLASSIFIED_COLUMNS = [
     *EVENT_COLUMNS, "route", "payload_from", "valid", "invalid_reason", "kept", "drop_reason",
-    "stage_outcome", "stage_reason", "body",
+    "stage_outcome", "stage_reason", "notice", "contact_uuid", "body",
 ]
 
 
@@ -523,20 +527,43 @@ def ingest_events(cl: DataFrame) -> DataFrame:
     return accepted(deduplicated(cl))
 
 
+def platform_notices(cl: DataFrame) -> DataFrame:
+    """Events of kinds that are not ingested: ``seq, event``, and the ``subject_uuid`` and ``status`` they name."""
+    return cl.where(F.col("notice").isNotNull()).select("seq", "notice.*")
+
+
 def archive_messages(cl: DataFrame) -> DataFrame:
     """One archive row per accepted message uuid, from its first delivery, with the original body.
 
     ``cl`` must keep message bodies (``classified(..., keep_bodies="messages")``).
     """
-    d = deduplicated(cl)
-    return (
-        d.where(F.col("kind").isin("I", "S") & ~F.col("is_repeat"))
-        .select(
-            F.col("message_uuid").alias("uuid"),
-            "conversation_href",
-            F.when(F.col("kind") == "I", F.lit("received")).otherwise(F.lit("sent")).alias("status"),
-            "channel",
-            F.col("received_at").alias("created_at_utc"),
-            F.col("body").alias("payload"),
-        )
+    return _archive_rows(_first_deliveries(cl))
+
+
+def archive_without_deleted_contacts(cl: DataFrame) -> DataFrame:
+    """The archive without the messages that came before a deletion of their contact.
+
+    Later messages of a contact stay, and a redelivery does not bring an
+    erased message back, since the first delivery decides.
+    """
+    deletions = (
+        platform_notices(cl).where("event = 'contact_deleted' AND subject_uuid IS NOT NULL")
+        .groupBy(F.col("subject_uuid").alias("contact_uuid")).agg(F.max("seq").alias("deleted_seq"))
+    )
+    rows = _first_deliveries(cl).join(deletions, "contact_uuid", "left")
+    return _archive_rows(rows.where("deleted_seq IS NULL OR deleted_seq < seq"))
+
+
+def _first_deliveries(cl: DataFrame) -> DataFrame:
+    return deduplicated(cl).where(F.col("kind").isin("I", "S") & ~F.col("is_repeat"))
+
+
+def _archive_rows(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(
+        F.col("message_uuid").alias("uuid"),
+        "conversation_href",
+        F.when(F.col("kind") == "I", F.lit("received")).otherwise(F.lit("sent")).alias("status"),
+        "channel",
+        F.col("received_at").alias("created_at_utc"),
+        F.col("body").alias("payload"),
     )

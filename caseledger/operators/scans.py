@@ -90,29 +90,6 @@ def previous_values(
     return out.drop(*[f"_{p}_{n}" for n in names for p in ("v", "l", "o")])
 
 
-def adaptive_time_slice(df: DataFrame, key: str, ts: str, coarse_seconds: int, fine_seconds: int,
-                        hot_rows: int, broadcast_limit: int) -> DataFrame:
-    """Add an order-preserving ``slice``: coarse buckets, split into fine ones where a key is hot.
-
-    Rows are counted per ``(key, coarse bucket)`` (a partial aggregate); a
-    bucket holding more than ``hot_rows`` rows is sliced ``fine_seconds`` wide
-    instead. Slice numbers are expressed in fine units, so they keep
-    increasing across a switch between widths. The hot buckets number at most
-    ``rows / hot_rows``; their list is broadcast only after counting it
-    against ``broadcast_limit``, and joined by shuffle otherwise.
-    """
-    if coarse_seconds % fine_seconds:
-        raise ValueError("coarse_seconds must be a multiple of fine_seconds")
-    seconds = F.unix_seconds(F.col(ts))
-    coarse = F.call_function("div", seconds, F.lit(coarse_seconds)).cast("long")
-    fine = F.call_function("div", seconds, F.lit(fine_seconds)).cast("long")
-    tagged = df.withColumn("_coarse", coarse)
-    hot = (tagged.groupBy(key, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_rows).select(key, "_coarse", F.lit(True).alias("_hot")))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return tagged.withColumn("slice", F.col("_coarse") * (coarse_seconds // fine_seconds)).drop("_coarse")
-    side = F.broadcast(hot) if n_hot <= broadcast_limit else hot
-    joined = tagged.join(side, [key, "_coarse"], "left")
-    slice_no = F.when(F.col("_hot"), fine).otherwise(F.col("_coarse") * (coarse_seconds // fine_seconds))
-    return joined.withColumn("slice", slice_no).drop("_coarse", "_hot")
+def time_slice(df: DataFrame, ts: str, seconds: int) -> DataFrame:
+    """Add ``slice``, the number of the ``seconds``-wide time slot that ``ts`` falls in."""
+    return df.withColumn("slice", F.call_function("div", F.unix_seconds(F.col(ts)), F.lit(seconds)).cast("long"))

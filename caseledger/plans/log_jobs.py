@@ -70,9 +70,14 @@ def route_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.route_events(classified_log(spark, tables_dir))
 
 
-def validate_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and rejection reason of each row routed to a handled kind."""
-    return ingest.validate_events(classified_log(spark, tables_dir))
+def validate_events_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Validity and rejection reason of each row routed to a handled kind.
+
+    The rejected rows are written to ``path`` with their body and reason.
+    """
+    cl = classified_log(spark, tables_dir)
+    ingest.quarantine(cl).write.mode("overwrite").parquet(_out(spark, path, "quarantine"))
+    return ingest.validate_events(cl)
 
 
 def filter_channel_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,6 +116,19 @@ def archive_messages_job(spark: SparkSession, tables_dir: str, path: str | None
     return append_archive(spark, ingest.archive_messages(cl), _out(spark, path, "message-archive"))
 
 
+def purge_deleted_contacts_job(spark: SparkSession, tables_dir: str, path: str | None = None,
+                               settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the message archive anew, without the messages of deleted contacts.
+
+    ``path`` must be a new folder: the old archive stays until its owner
+    removes it, so that readers can move over first.
+    """
+    cl = classified_log(spark, tables_dir, settings, keep_bodies="messages")
+    target = _out(spark, path, "purged-archive")
+    ingest.archive_without_deleted_contacts(cl).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def event_outcomes_job(spark: SparkSession, tables_dir: str, path: str | None = None,
                        settings: Settings = DEFAULTS) -> DataFrame:
     """Write and return the outcome of every log row."""
@@ -251,6 +269,17 @@ def team_day_rollup_job(spark: SparkSession, tables_dir: str, settings: Settings
     return rollups.team_day_rollup(accepted_events(spark, tables_dir, settings))
 
 
+def reply_waits_daily_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long customers wait for each reply, per day and team."""
+    return rollups.reply_waits_daily(session.cut_lineage(accepted_events(spark, tables_dir, settings)), settings)
+
+
+def message_delivery_daily_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many sent messages were delivered, read or failed, per day and team."""
+    cl = classified_log(spark, tables_dir, settings)
+    return rollups.message_delivery_daily(ingest.ingest_events(cl), ingest.platform_notices(cl))
+
+
 def conversation_daily_detail_job(spark: SparkSession, tables_dir: str, conversation_href: str | None = None,
                                   desde=None, hasta=None, settings: Settings = DEFAULTS,
                                   events_path: str | None = None) -> DataFrame:

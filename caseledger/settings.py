@@ -24,15 +24,9 @@ class Settings:
     weight_resolution: int = 25
     weight_abandonment: int = 20
     # Width, in seconds, of the time slices that split one conversation's
-    # events for the ordered scans of case reconstruction. A slice is the
-    # largest unit of work one task receives for a single conversation.
-    scan_slice_seconds: int = 3600
-    # A conversation with more than this many events in one slice is sliced
-    # finer there, ``hot_slice_seconds`` wide.
-    hot_slice_rows: int = 1_000_000
-    hot_slice_seconds: int = 60
-    # The list of hot slices is broadcast only up to this many entries.
-    hot_slice_broadcast_limit: int = 100_000
+    # events for the ordered scans. A slice is the largest unit of work one
+    # task receives for a single conversation.
+    scan_slice_seconds: int = 60
     # Streaming only: a micro-batch's distinct message uuids are broadcast
     # against the history of accepted uuids up to this many.
     dedup_broadcast_limit: int = 1_000_000

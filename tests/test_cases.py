@@ -166,21 +166,6 @@ def test_random_logs_match_sequential_model(spark):
         r["seq"] = i + 1
     # One-hour slices spread each conversation over many scan slices.
     _compare(_build(spark, rows, Settings(scan_slice_seconds=3600)), case_model.build_cases(rows))
-    # Hours with more than 3 events of one conversation are split into 10-second slices.
-    _compare(_build(spark, rows, Settings(scan_slice_seconds=3600, hot_slice_rows=3, hot_slice_seconds=10)),
-             case_model.build_cases(rows))
-
-
-def test_adaptive_slices_split_hot_hours_in_order(spark):
-    from caseledger.operators.scans import adaptive_time_slice
-
-    rows = [event(i, "I", "hot", at(i)) for i in range(1, 121)] + [event(500 + i, "I", "cold", at(i * 7))
-                                                                  for i in range(1, 4)]
-    df = adaptive_time_slice(events_df(spark, rows), "conversation_href", "received_at", 3600, 60, 50, 10)
-    got = {r["seq"]: (r["conversation_href"], r["slice"]) for r in df.collect()}
-    hot = [got[i][1] for i in range(1, 121)]
-    assert hot == sorted(hot) and len(set(hot)) == 3
-    assert len({got[500 + i][1] for i in range(1, 4)}) == 1
 
 
 def test_tiny_slices_match_one_slice(spark):
