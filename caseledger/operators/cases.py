@@ -120,14 +120,21 @@ def first_responses(seg: DataFrame) -> DataFrame:
     )
 
 
-def case_rows(seg: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per case with everything but the first response (per-case aggregate)."""
-    rows = seg.where(F.col("in_case"))
-    is_writer = F.col("is_opener") | F.col("has_agent")
-    rows = rows.withColumn("_writer", is_writer)
+def message_order() -> Column:
+    """What the latest message of a case is greatest in: the receive time, then the earlier arrival."""
+    return F.struct(F.col("received_at"), -F.col("seq"))
+
+
+def owner_changes(seg: DataFrame) -> DataFrame:
+    """The events of cases, with the ones that set the owner (``_writer``) and those that change it (``_changed``).
+
+    ``_prev`` is the case's writer before the event; ``_change_time`` the
+    assignment time that a change brings.
+    """
+    rows = seg.where(F.col("in_case")).withColumn("_writer", F.col("is_opener") | F.col("has_agent"))
     rows = previous_values(
         rows, [CONV, "seg"], "seq", "slice",
-        {"_prev": F.when(F.col("_writer"), F.struct(F.col("agent_email").alias("v")))},
+        {"_prev": F.when(F.col("_writer"), F.struct(F.col("agent_email").alias("v"), F.col("seq").alias("seq")))},
     )
     changed = F.col("is_opener") | (F.col("_writer") & ~F.col("_prev.v").eqNullSafe(F.col("agent_email")))
     change_time = (
@@ -135,10 +142,14 @@ def case_rows(seg: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
                F.when(F.coalesce(F.col("agent_email"), F.lit("")) != "", F.col("received_at")))
         .otherwise(F.when(F.col("agent_email").isNotNull(), F.col("assignment_at")))
     )
-    rows = rows.withColumn("_changed", changed).withColumn("_change_time", change_time)
+    return rows.withColumn("_changed", changed).withColumn("_change_time", change_time)
+
 
+def case_rows(seg: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per case with everything but the first response (per-case aggregate)."""
+    rows = owner_changes(seg)
     msg_status = F.when(_is("I"), F.lit("received")).when(_is("S"), F.lit("sent"))
-    latest_msg_order = F.when(_is(("I", "S")), F.struct(F.col("received_at"), -F.col("seq")))
+    latest_msg_order = F.when(_is(("I", "S")), message_order())
     agg = rows.groupBy(CONV, "seg").agg(
         F.first("open_seq").alias("open_seq"),
         F.first("case_id").alias("case_id"),

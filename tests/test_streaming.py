@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from caseledger.plans import log_jobs, reports
 from caseledger.schemas import CASE_COLUMNS, EVENT_COLUMNS
 from caseledger.sources.event_log import read_event_log, read_log_table
 from caseledger.streaming import jobs, pipeline
-from tests.helpers import normalize_row
+from tests.helpers import at, event, events_df, normalize_row
 
 
 def _rows(df, cols=None):
@@ -101,21 +102,45 @@ def test_json_and_parquet_landings_read_the_same(spark, small_dir, out_dir):
     assert _rows(back) == _rows(log)
 
 
-def test_late_reply_answers_an_old_closed_case():
-    from caseledger.settings import Settings
-    from caseledger.streaming.case_state import DAY_MS, ConversationCases
-
-    def ev(seq, kind, t, agent=None):
-        return {"seq": seq, "kind": kind, "conversation_href": "c", "received_at": t, "local_date": "2024-05-01",
-                "team_uuid": "t", "team_name": "T", "has_agent": agent is not None, "agent_email": agent,
-                "payload_at": None, "assignment_at": t}
-
-    old = [ev(1, "I", 0), ev(2, "X", 1000)]
-    late_reply = [ev(3, "S", 10 * DAY_MS, "a@x.test")]
-    exact = ConversationCases(None, Settings())
-    exact.run(old)
-    exact.run(late_reply)
-    assert exact.final and exact.final[-1]["answered"]
+def _apply(spark, root, batches):
+    handler = pipeline.CaseBatch(root)
+    for i, rows in enumerate(batches):
+        handler(events_df(spark, rows), i)
+    return handler
+
+
+def test_late_reply_answers_an_old_closed_case(spark, out_dir):
+    day = 86_400
+    _apply(spark, out_dir, [
+        [event(1, "I", "c", at(0)), event(2, "X", "c", at(1))],
+        [event(3, "I", "d", at(5 * day))],
+        [event(4, "S", "c", at(10 * day), agent="a@x.test")],
+    ])
+    rows = {r["open_seq"]: r for r in pipeline.current_cases(spark, out_dir).collect()}
+    assert rows[1]["answered"] and rows[1]["first_response_seconds"] == 10 * day and rows[1]["is_closed"]
+    assert not rows[3]["answered"]
+
+
+def test_replayed_batch_changes_nothing_and_files_hold_one_row_per_case(spark, out_dir):
+    batches = [[event(1, "O", "c", at(0), agent="a"), event(2, "I", "c", at(5))],
+               [event(3, "S", "c", at(9), agent="b"), event(4, "I", "d", at(9))]]
+    handler = _apply(spark, out_dir, batches)
+    before = _rows(spark.read.parquet(f"{out_dir}/cases"))
+    handler(events_df(spark, batches[1]), 1)
+    assert _rows(spark.read.parquet(f"{out_dir}/cases")) == before and len(before) == 2
+
+
+def test_random_events_in_small_batches_give_the_cases_of_one_batch(spark, out_dir):
+    rng = random.Random(5)
+    rows = []
+    for seq in range(1, 241):
+        kind = rng.choice("OIISSSCX")
+        agent = rng.choice([None, "a", "b"])
+        rows.append(event(seq, kind, rng.choice(["c1", "c2", "c3"]), at(seq * 20 // 3), agent=agent,
+                          has_agent=kind == "O" or rng.random() < 0.6, team=rng.choice([("t1", "T1"), ("t2", "T2"), None])))
+    _apply(spark, out_dir, [rows[i:i + 40] for i in range(0, 240, 40)])
+    got = _rows(pipeline.current_cases(spark, out_dir), CASE_COLUMNS)
+    assert got == _rows(cases.build_cases(events_df(spark, rows)), CASE_COLUMNS)
 
 
 def _log(spark, rows, path):
