@@ -155,6 +155,15 @@ def backlog_trend_report(spark: SparkSession, tables_dir: str, desde=None, hasta
     return reports.backlog_trend(cases, first, last)
 
 
+def agent_hourly_load_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None) -> DataFrame:
+    """Open cases and first responses per agent and hour, up to the last day the table was written."""
+    cases = _cases(spark, tables_dir)
+    written = local_day(F.col("updated_at"), DEFAULTS.time_zone)
+    first = desde or day_span(cases)[0].isoformat()
+    last = hasta or day_span(cases.select(written.alias("day")), "day")[1].isoformat()
+    return reports.agent_hourly_load(cases, first, last)
+
+
 def abandoned_history_report(spark: SparkSession, tables_dir: str, desde=None, hasta=None, as_of=None, team=None,
                              agent=None):
     """Cases opened and abandoned (stamped or stale) per day, team and owner."""

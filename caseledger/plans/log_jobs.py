@@ -98,13 +98,9 @@ def dedup_messages_job(spark: SparkSession, tables_dir: str, settings: Settings
 
 def append_archive(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
     """Insert into the message archive only the uuids it does not hold yet; existing rows never change."""
-    try:
-        existing = spark.read.parquet(path).select("uuid")
-        fresh = new_rows.join(existing, "uuid", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        fresh = new_rows
+    fresh = new_rows
+    if session.path_exists(spark, path):
+        fresh = new_rows.join(spark.read.schema(new_rows.schema).parquet(path).select("uuid"), "uuid", "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -225,9 +221,8 @@ def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEF
 
 
 def write_cases(spark: SparkSession, case_table: DataFrame, path: str) -> DataFrame:
-    """Write a case table by opening day, replacing only the days it holds; return it read back."""
-    (case_table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("local_date").parquet(path))
+    """Write a case table by opening day, replacing only the days that changed; return it read back."""
+    write_changed_days(spark, case_table, path)
     return spark.read.schema(case_table.schema).parquet(path).select(*CASE_COLUMNS)
 
 
@@ -294,19 +289,32 @@ def conversation_daily_detail_job(spark: SparkSession, tables_dir: str, conversa
     return rollups.conversation_daily_detail(days, conversation_href, start, end)
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
-    """Write a day-keyed table, replacing only the days present in ``df``."""
+def write_changed_days(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write a table partitioned by ``local_date``, leaving the days alone whose rows are stored already.
+
+    Days are compared by their number of rows and a sum of row hashes.
+    """
+    if session.path_exists(spark, path):
+        df = session.cut_lineage(df)
+        stored = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        same = session.cut_lineage(_day_digests(df).intersect(_day_digests(stored)).select("local_date"))
+        df = df.join(F.broadcast(same), "local_date", "left_anti").select(*df.columns)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("local_date").parquet(path)
 
 
+def _day_digests(df: DataFrame) -> DataFrame:
+    row_hash = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns])
+    return df.groupBy("local_date").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("digest"))
+
+
 def build_daily_rollups(spark: SparkSession, tables_dir: str, path: str | None = None,
                         settings: Settings = DEFAULTS, events_path: str | None = None) -> DataFrame:
     """Rebuild both rollup tables from the log; return the team table read back."""
     events = session.cut_lineage(
         accepted_events(spark, tables_dir, settings, events_path).where(F.col("kind").isin("I", "S")))
     root = _out(spark, path, "rollups").rstrip("/")
-    write_by_day(rollups.conversation_day_rollup(events), f"{root}/conversation_day")
-    write_by_day(rollups.team_day_rollup(events), f"{root}/team_day")
+    write_changed_days(spark, rollups.conversation_day_rollup(events), f"{root}/conversation_day")
+    write_changed_days(spark, rollups.team_day_rollup(events), f"{root}/team_day")
     return spark.read.parquet(f"{root}/team_day").select(*rollups.TEAM_DAY_COLUMNS)
 
 

@@ -667,3 +667,44 @@ def backlog_trend(cases: DataFrame, desde, hasta, settings: Settings = DEFAULTS)
                    & (F.greatest("casos_abiertos", "casos_cerrados", "casos_pendientes") > 0))
             .select("dia", "team_uuid", "team_name", "casos_abiertos", "casos_cerrados", "casos_pendientes")
             .orderBy("dia", "team_name", "team_uuid"))
+
+
+def agent_hourly_load(cases: DataFrame, desde, hasta, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per agent and local hour of a range: owned cases open in that hour, and first responses given.
+
+    A case counts from the hour it opened through the hour it closed. Only the
+    hours where an agent's number of open cases changes are summed up; they are
+    filled in between afterwards, so a case open for weeks costs two rows.
+    """
+    first, last = parse_date_range(desde, hasta)
+    epoch = dt.date(1970, 1, 1)
+    start, end = (first - epoch).days * 24, (last - epoch).days * 24 + 23
+    hour_no = lambda at: F.floor(F.unix_seconds(F.from_utc_timestamp(at, settings.time_zone)) / 3600)
+    opened = hour_no(F.col("opened_received_at_utc"))
+    closed = F.when(~F.col("is_closed"), F.lit(end)).otherwise(F.coalesce(hour_no(F.col("closed_received_at_utc")), opened))
+    spans = cases.select(F.col("assigned_user_email").alias("agent_email"), F.greatest(opened, F.lit(start)).alias("a"),
+                         F.least(closed, F.lit(end)).alias("b")).where("agent_email IS NOT NULL AND a <= b")
+    changes = spans.select("agent_email", F.explode(F.array(
+        F.struct(F.col("a").alias("h"), F.lit(1).alias("change")),
+        F.struct((F.col("b") + 1).alias("h"), F.lit(-1).alias("change")))).alias("e")).groupBy(
+        "agent_email", F.col("e.h").alias("h")).agg(F.sum("e.change").alias("change"))
+    by_hour = Window.partitionBy("agent_email").orderBy("h")
+    open_cases = (
+        changes.select("agent_email", "h", F.sum("change").over(by_hour).alias("n"), F.lead("h").over(by_hour).alias("next"))
+        .where("n > 0")
+        .select("agent_email", F.explode(F.sequence("h", F.col("next") - 1)).alias("h"), "n", F.lit(0).cast("long").alias("r"))
+    )
+    responses = (
+        cases.where("answered")
+        .select(F.coalesce("first_response_agent_email", "assigned_user_email").alias("agent_email"),
+                hour_no(F.col("first_response_at_utc")).alias("h"))
+        .where(F.col("agent_email").isNotNull() & F.col("h").between(start, end))
+        .groupBy("agent_email", "h").agg(F.lit(0).cast("long").alias("n"), F.count(F.lit(1)).alias("r"))
+    )
+    return (
+        open_cases.unionByName(responses).groupBy("agent_email", "h")
+        .agg(F.sum("n").alias("casos_en_curso"), F.sum("r").alias("primeras_respuestas"))
+        .select("agent_email", F.date_from_unix_date(F.floor(F.col("h") / 24).cast("int")).alias("dia"),
+                F.pmod(F.col("h"), F.lit(24)).cast("long").alias("hora_del_dia"), "casos_en_curso", "primeras_respuestas")
+        .orderBy("agent_email", "dia", "hora_del_dia")
+    )
