@@ -82,10 +82,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, most_bits: int
     """
     marked = session.cut_lineage(with_fingerprints(documents, shingle_words, id_column, text_column)
                                  .toDF("row_id", "fingerprint"))
-    distinct = session.cut_lineage(marked.groupBy("fingerprint").agg(F.min("row_id").alias("least_id")))
-    roots = components(links(distinct.select("fingerprint"), most_bits))
-    placed = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
+    placed = _grouped(marked.groupBy("fingerprint").agg(F.min("row_id").alias("least_id")), most_bits)
     least = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     by_fingerprint = placed.join(least, "root").select("fingerprint", "component_id")
     return marked.join(by_fingerprint, "fingerprint").select(
@@ -96,11 +93,25 @@ def keep_one(documents: DataFrame, shingle_words: int = 4, most_bits: int = 4, i
              text_column: str = "text") -> DataFrame:
     """The rows, with all their columns, of one document per near-duplicate group: the one with the smallest id.
 
-    Rows that share an id, or have none, count as one document.
+    A row without an id stays only where its group has no other. Different
+    texts under one id, or under none, are different documents: each group
+    among them keeps its own. Of repeated rows one stays.
     """
-    found = near_duplicates(documents, shingle_words, most_bits, id_column, text_column)
-    first = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("kept_id")).distinct()
-    return documents.join(first, documents[id_column].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates([id_column])
+    rows = documents.select(F.col(id_column).alias("row_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash"))
+    marked = with_fingerprints(rows.select(F.struct("row_id", "text_hash").alias("row"), "text"), shingle_words, "row", "text")
+    first = F.min(F.struct(F.col("row.row_id").isNull().alias("unnamed"), "row"))
+    placed = _grouped(marked.groupBy("fingerprint").agg(first.alias("first")), most_bits)
+    kept = placed.groupBy("root").agg(F.min("first").alias("first")).select(
+        F.col("first.row.row_id").alias("kept_id"), F.col("first.row.text_hash").alias("kept_hash"))
+    same = documents[id_column].eqNullSafe(kept["kept_id"]) & (F.xxhash64(documents[text_column]) == kept["kept_hash"])
+    return documents.join(kept, same, "left_semi").dropDuplicates([id_column, text_column])
+
+
+def _grouped(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Distinct fingerprints, with their other columns, and the ``root`` that those of one group share."""
+    distinct = session.cut_lineage(distinct)
+    roots = components(links(distinct.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def links(fingerprints: DataFrame, most_bits: int) -> DataFrame:

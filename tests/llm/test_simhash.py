@@ -82,3 +82,13 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(500)] + [(900, 901), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components(links).collect()}
     assert roots == {**{i: 0 for i in range(1, 501)}, 901: 900}
+
+
+def test_keep_one_keeps_every_different_text(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(rng.choice("ash oak elm fir yew bay fig".split()) + str(rng.randrange(90)) for _ in range(60)) for _ in range(4))
+    data = [(1, a), (1, a), (1, b), (2, b), (3, a), (None, c), (None, c), (None, d), (7, d), (8, ""), (9, None)]
+    rows = [(i, t, "x", "y", "z") for i, t in data]
+    kept = simhash.keep_one(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((str(r[0]), r[1]) for r in kept) == sorted([("1", a), ("1", b), ("None", c), ("7", d), ("8", "")])
+    assert simhash.keep_one(spark.createDataFrame([], SCHEMA)).collect() == []
