@@ -25,6 +25,16 @@ _MAIN = {"article", "main"}
 _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption",
            "figure", "footer", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre",
            "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+#: Elements whose end tag may be left out: what begins after them, and the elements that hold them.
+_ENDED_BY = {
+    "p": (_BLOCKS | {"aside", "dialog", "form", "menu"}, {"button", "object", "template"}),
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th", "tr", "tbody", "tfoot"}, {"table"}), "th": ({"td", "th", "tr", "tbody", "tfoot"}, {"table"}),
+    "tr": ({"tr", "tbody", "tfoot"}, {"table"}), "thead": ({"tbody", "tfoot"}, {"table"}), "tbody": ({"tbody", "tfoot"}, {"table"}),
+    "tfoot": ({"tbody"}, {"table"}), "caption": ({"colgroup", "thead", "tbody", "tfoot", "tr"}, {"table"}),
+}
+#: All that a page's head may hold; anything else begins its body.
+_IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Class, id or role names of what surrounds an article; a name counts alone or before a hyphen or underscore.
 _FRAME = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|notices?|alert|consent|comments?|replies|"
@@ -40,7 +50,8 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[bool, str]] = []
         self.text: list[str] = []
         self.main = 0
-        self.dropped, self.depth = "", 0
+        self.around: list[str] = []  # open elements outside the dropped one
+        self.dropped: list[str] = []  # the dropped element and those open in it
 
     def _end_line(self):
         if self.text:
@@ -51,11 +62,11 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.dropped:
-            if tag == self.dropped:
-                self.depth += 1
-            if not (self.dropped == "p" and tag in _BLOCKS):  # a paragraph ends where the next block begins
+            if not self._ends_dropped(tag):
+                if tag not in _VOID:
+                    self.dropped.append(tag)
                 return
-            self.dropped, self.depth = "", 0
+            self.dropped.clear()
         if tag in _BLOCKS:
             self._end_line()
         elif tag == "br":
@@ -64,29 +75,54 @@ class _Lines(HTMLParser):
             return
         if tag in _DROPPED or tag == "header" and not self.main or tag not in ("html", "body") and any(
                 name in ("class", "id", "role") and value and _FRAME.search(value) for name, value in attrs):
-            self.dropped, self.depth = tag, 1
-        elif tag in _MAIN:
+            self.dropped.append(tag)
+            return
+        if tag in _MAIN:
             self.main += 1
+        if tag != "p":  # the next block ends it
+            self.around.append(tag)
+
+    def _ends_dropped(self, tag):
+        """Whether the dropped element, without an end tag of its own, ends where ``tag`` begins."""
+        first, *inside = self.dropped
+        if first == "head":
+            return not inside and tag not in _IN_HEAD
+        followers, holders = _ENDED_BY.get(first, ((), ()))
+        return tag in followers and not holders.intersection(inside)
+
+    def _closes_around(self, tag):
+        """Whether the end tag belongs to a block around the dropped element, which then ends with it."""
+        holders = _ENDED_BY.get(tag, ((), ()))[1]
+        return tag in _BLOCKS - {"p", "body", "html"} | _DROPPED and tag in self.around and self.dropped[0] not in holders
 
     def handle_startendtag(self, tag, attrs):
-        if tag in _VOID or not self.dropped:
-            self.handle_starttag(tag, attrs)
-            if tag not in _VOID:
-                self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
         if self.dropped:
-            if tag == self.dropped:
-                self.depth -= 1
-                if not self.depth:
-                    self.dropped = ""
-            return
+            if tag in self.dropped:
+                while self.dropped.pop() != tag:
+                    pass
+                return
+            if not self._closes_around(tag):
+                return
+            self.dropped.clear()
+        if tag in self.around:
+            if tag in _BLOCKS:
+                while self.around.pop() != tag:
+                    pass
+            else:
+                self.around.remove(tag)
         if tag in _BLOCKS:
             self._end_line()
         if tag in _MAIN:
             self.main = max(0, self.main - 1)
 
     def handle_data(self, data):
+        if self.dropped == ["head"] and data.strip():
+            self.dropped.clear()
         if not self.dropped:
             self.text.append(data)
 
