@@ -121,19 +121,27 @@ def train(samples: DataFrame) -> list[float]:
 
 def labelled_words(documents: DataFrame, sample_documents: int = 1000, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
-    """Training samples: the words of a bounded number of documents as ordinary identifiers, their digests as random strings.
+    """Training samples: ordinary runs of a bounded number of documents, and digests of them as random strings.
 
+    Ordinary are the runs of the characters that the models judge, with all
+    their slashes and digits, but for those with the form of a key. As prose
+    has few paths, dates and code names, each run is also shown as part of some.
     The documents are those whose ids have the smallest hashes, so the sample
     is the same in every run.
     """
     chosen = documents.select(F.col(id_column).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(sample_documents)
     texts = documents.join(F.broadcast(chosen), documents[id_column].eqNullSafe(chosen["id"]), "left_semi")
-    word = texts.select(F.explode(F.regexp_extract_all(F.coalesce(text_column, F.lit("")), F.lit("([A-Za-z0-9_-]{4,})"), F.lit(1))).alias("word")).distinct()
-    # Words that already look like keys would teach the wrong label.
-    word = word.where(~F.col("word").rlike("[0-9].*[a-zA-Z]|[a-zA-Z].*[0-9]"))
+    word = texts.select(F.explode(F.regexp_extract_all(F.coalesce(text_column, F.lit("")), F.lit("([A-Za-z0-9+/_-]{4,})"), F.lit(1))).alias("word")).distinct()
+    # Keys would teach the wrong label.
+    word = word.where(~F.col("word").rlike(f"{KINDS[1].hint}|{KINDS[2].hint}"))
     digest = F.unhex(F.sha2("word", 256))
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64("word"), F.lit(12000)).cast("int")), "/yyyy/MM/dd/")
+    in_path = F.concat(F.lit("/"), "word", day, F.lower("word"), F.lit("-"), "word", F.lit("_"), "word", F.lit("/"))
+    in_code = F.concat(F.lower("word"), F.initcap("word"), F.initcap("word"))
     return word.select(F.explode(F.array(
         F.struct(F.col("word").alias("text"), F.lit(False).alias("random")),
+        F.struct(in_path.alias("text"), F.lit(False).alias("random")),
+        F.struct(in_code.alias("text"), F.lit(False).alias("random")),
         F.struct(F.rtrim(F.base64(digest), F.lit("=")).alias("text"), F.lit(True).alias("random")),
         F.struct(F.sha1("word").alias("text"), F.lit(True).alias("random")))).alias("s")).select("s.*")
 
