@@ -3,7 +3,9 @@
 The automaton holds every run of words of all templates. Reading a text word
 by word, it gives at each place the longest run ending there that some template
 contains. Long matches that follow each other in text and template alike are
-chained; a template whose words are covered well enough is a licence span.
+chained; a template whose words are covered well enough is a licence span, if
+the words that tell its licence from others are there. Of spans that overlap,
+the one with the most matching words counts.
 
 Few words of ordinary text stand in the templates, so only runs of known words
 are read through the automaton; any other word resets it anyway.
@@ -12,6 +14,7 @@ are read through the automaton; any other word resets it anyway.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -30,21 +33,38 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label and text of the notices that public licences ask authors to put on their work.
+#: Label and text of the notices that public licences ask authors to put on their work. Words in brackets tell a licence from others.
 TEMPLATES = (
     ("mit", "Released under the MIT License."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2", "Licensed under the Apache License, [Version 2].0"),
     ("apache-2", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
-                 "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
+                 "http://www.apache.org/licenses/[LICENSE-2.0]"),
+    ("gpl-3", "This work is licensed under the GNU General Public License, [version 3]."),
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-              "Public License as published by the Free Software Foundation, either version 3 of the License"),
+              "Public License as published by the Free Software Foundation, either [version 3] of the License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-nc", "Licensed under [CC BY-NC] 4.0."),
+    ("cc-by-nc", "licensed under a Creative Commons [Attribution-NonCommercial] 4.0 International License"),
+    *((label, f"licensed under a Creative Commons [{name}] 4.0 International License") for label, name in (
+        ("cc-by", "Attribution"), ("cc-by-nc", "Attribution-Non-Commercial"),
+        ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-sa", "Attribution-Share-Alike"),
+        ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nd", "Attribution-NoDerivs"),
+        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("cc-by-nc-sa", "Attribution-Non-Commercial-Share-Alike"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"))),
+    *((f"cc-{kind}", f"Licensed under [CC {kind}] 4.0.") for kind in ("by", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd")),
+    *((label, f"This work is licensed under the GNU {name} Public License, [{version}].") for label, name, version in (
+        ("gpl-3", "General", "v3"), ("gpl-2", "General", "version 2"), ("gpl-2", "General", "v2"),
+        ("lgpl-3", "[Lesser] General", "version 3"), ("lgpl-3", "[Lesser] General", "v3"), ("lgpl-2.1", "[Lesser] General", "version 2.1"),
+        ("lgpl-2.1", "[Lesser] General", "v2.1"), ("agpl-3", "[Affero] General", "version 3"), ("agpl-3", "[Affero] General", "v3"))),
+    *((label, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+              f"{name} Public License as published by the Free Software Foundation, either [{version}] of the License")
+      for label, name, version in (("gpl-2", "General", "version 2"), ("lgpl-3", "[Lesser] General", "version 3"),
+                                   ("lgpl-2.1", "[Lesser] General", "version 2.1"), ("agpl-3", "[Affero] General", "version 3"))),
+    ("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla] Public License, [v. 2].0."),
+    ("mpl-2", "Licensed under the [Mozilla] Public License, [version 2].0"),
 )
 
 
@@ -72,6 +92,8 @@ class TemplateAutomaton:
         number = {w: i for i, w in enumerate(known)}
         self.phrases = [[number[w] for w in words_of(p)] for p in phrases]
         self.sizes = list(map(len, texts))
+        #: For each template, the runs of words without which it is another licence.
+        self.marks = [[[number[w] for w in words_of(m)] for m in re.findall(r"\[(.*?)\]", text)] for _, text in templates]
         self.states = [_State()]
         for which, words in enumerate(texts):
             last = 0
@@ -150,6 +172,18 @@ def _chained(matches: list[tuple[int, int, int, int]], least_cover: float, most_
         best[which] = (start, start + length, place, length)
 
 
+def _best(spans, codes: list[int], automaton: TemplateAutomaton):
+    """Of spans that overlap, the one with the most matching words; none without the marks of its template."""
+    def marked(which, start, end):
+        return all(any(codes[i:i + len(m)] == m for i in range(start, end - len(m) + 1)) for m in automaton.marks[which])
+
+    kept = []
+    for span in sorted((s for s in spans if marked(*s[:3])), key=lambda s: (-s[3] * automaton.sizes[s[0]], -s[3], s[0])):
+        if all(span[2] <= k[1] or k[2] <= span[1] for k in kept):
+            kept.append(span)
+    return sorted(kept, key=lambda s: s[1])
+
+
 def scan(documents: DataFrame, templates=TEMPLATES, phrases: Mapping[str, str] = PHRASES, least_match: int = 3,
          least_cover: float = 0.75, most_gap: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's id, ``n_words``, ``phrases`` and ``spans``.
@@ -178,8 +212,10 @@ def scan(documents: DataFrame, templates=TEMPLATES, phrases: Mapping[str, str] =
                     for at in _places(codes, words.row, phrase):
                         found[words.row[at]].append({"label": label, "first_word": int(at - first[words.row[at]])})
                 for row, matches in _long_matches(automaton, codes, words.row, first, least_match):
+                    chains = list(_chained(matches, least_cover, most_gap, automaton.sizes))
+                    own = codes[first[row]:first[row] + words.counts[row]].tolist() if chains else []
                     spans[row] = [{"label": automaton.labels[w], "first_word": a, "end_word": b, "cover": c}
-                                  for w, a, b, c in _chained(matches, least_cover, most_gap, automaton.sizes)]
+                                  for w, a, b, c in _best(chains, own, automaton)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(words.counts), pa.array(found, places), pa.array(spans, covers)],
                     [id_column, "n_words", "phrases", "spans"])

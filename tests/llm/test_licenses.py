@@ -56,3 +56,19 @@ def test_phrases_and_spans(spark):
         if doc == 205:
             assert {s.label for s in r.spans} == {"gpl-3", "bsd"}
     assert licenses.scan(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_neighbouring_licences_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons {} International License."
+    gnu = "This work is licensed under the GNU {}."
+    expected = {
+        cc.format("Attribution 4.0"): "cc-by", cc.format("Attribution-ShareAlike 4.0"): "cc-by-sa",
+        cc.format("Attribution-NonCommercial 4.0"): "cc-by-nc", cc.format("Attribution-NonCommercial-ShareAlike 4.0"): "cc-by-nc-sa",
+        cc.format("Attribution-Non-Commercial 3.0"): "cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by-sa", "Licensed under CC BY 4.0.": "cc-by",
+        gnu.format("General Public License, version 2"): "gpl-2", gnu.format("General Public License, version 3"): "gpl-3",
+        gnu.format("General Public License v3"): "gpl-3", gnu.format("Lesser General Public License, version 3"): "lgpl-3",
+        gnu.format("Affero General Public License, version 3"): "agpl-3", "Licensed under the Apache License, Version 1.1": None,
+        licenses.TEMPLATES[5][1].replace("version 3", "version 2"): "gpl-2", "Licensed under the Mozilla Public License, version 2.0": "mpl-2",
+    }
+    found = licenses.scan(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(expected)], SCHEMA)).collect()
+    assert {r[0]: [s.label for s in r.spans] for r in found} == {i: [x] if x else [] for i, x in enumerate(expected.values())}
