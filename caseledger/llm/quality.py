@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from caseledger.llm.text_batches import count_bytes, slices, split_words
 
 SYMBOLS = "#*$%&|<>"
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,11 @@ def _visible(texts):
 def _long_words(texts):
     words = split_words(texts)
     chars = np.bincount(words.row, weights=pc.utf8_length(words.words).to_numpy(), minlength=len(texts))
-    return chars > 30 * np.maximum(words.counts, 1)
+    long = chars > 30 * np.maximum(words.counts, 1)
+    some = pc.fill_null(texts.filter(pa.array(long)), "")
+    letters, unspaced = (pc.count_substring_regex(some, p).to_numpy() for p in (r"[\p{L}\p{M}]", UNSPACED))
+    long[long] = 2 * unspaced <= letters
+    return long
 
 
 def _mostly_duplicate_lines(texts):
@@ -94,7 +100,7 @@ def _mostly_duplicate_lines(texts):
 
 
 #: Rules for web text in any language. A text is rejected that has fewer than ten words, a fifth of its words in
-#: repeated runs, more than half of its lines repeated, three symbols to ten words, few letters, or no word breaks.
+#: repeated runs, more than half of its lines repeated, three symbols to ten words, few letters, or no word breaks in a script that has them.
 RULES = (
     Rule("too_short", lambda t: split_words(t).counts < 10),
     Rule("repetitive", lambda t: 100 * repeated_words(t) > 20 * split_words(t).counts),

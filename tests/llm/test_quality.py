@@ -55,3 +55,12 @@ def test_cheap_selective_rule_goes_first(spark):
 
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_scripts_without_spaces_have_no_long_words():
+    rng = random.Random(3)
+    line = lambda first, n: "".join(chr(first + rng.randrange(n)) for _ in range(80))
+    # Made-up paragraphs of random letters: Chinese, Japanese, Thai, and Latin and Cyrillic without word breaks.
+    texts = ["\n".join(line(*letters) for _ in range(12)) for letters in ((0x4E00, 5000), (0x3041, 80), (0x0E01, 46), (97, 26), (0x0430, 32))]
+    found = quality.first_rejection(quality.pa.array(texts), quality.RULES)
+    assert [quality.RULES[i].name if i >= 0 else None for i in found] == [None, None, None, "long_words", "long_words"]
