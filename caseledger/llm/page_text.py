@@ -175,9 +175,9 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     """Each row's id, url and ``text``; lines are joined by a line feed.
 
     Pages are dealt out by ranges of host and path, so a large host is shared
-    by many tasks. A page's neighbour is the one before it in its range, or for
-    the first the one after; one from another host, or with the very same
-    lines, is no neighbour. A null or empty page has an empty text, pages
+    by many tasks. A page's neighbour is the last one before it in its range that
+    has other lines, or without one the next after it; one from another host is
+    no neighbour. So equal pages in a row get equal texts. A null or empty page has an empty text, pages
     without a url count as one host. Repeated rows come back each; other
     columns are not read.
     """
@@ -186,18 +186,37 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     types = {f.name: f.dataType.simpleString() for f in pages.schema}
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None  # host and lines of the last page
+        rows, texts = [], []  # ids and urls not yet given out, and the texts of the first of them
+        host, own, equal, before = None, [], 0, None  # the last page, how many such pages have no text yet, and their neighbour
+
+        def given():
+            table = pa.Table.from_batches(rows)
+            done = table.slice(0, len(texts)).combine_chunks()
+            rows[:] = table.slice(len(texts)).to_batches()
+            columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in done.columns]
+            out = pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], [id_column, url_column, "text"])
+            texts.clear()
+            return out
+
         for batch in batches:
-            hosts = batch.column(3).to_pylist()
-            lines = [lines_of(html) for html in batch.column(2).to_pylist()]
-            texts = []
-            for i, own in enumerate(lines):
-                near = [before, (hosts[i + 1], lines[i + 1]) if i + 1 < len(lines) else None]
-                near = [x[1] for x in near if x and x[0] == hosts[i] and x[1] != own]
-                texts.append(main_text(own, near[0] if near else None))
-                before = hosts[i], own
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
-                                             [id_column, url_column, "text"])
+            rows.append(pa.RecordBatch.from_arrays(batch.columns[:2], ["id", "url"]))
+            for next_host, html in zip(batch.column(3).to_pylist(), batch.column(2).to_pylist()):
+                lines = lines_of(html)
+                if (next_host, lines) != (host, own):
+                    if equal:
+                        texts += [main_text(own, before or (lines if next_host == host else None))] * equal
+                    # An empty page tells nothing, so the one before it stays.
+                    before = own or (before if before != lines else None) if next_host == host else None
+                    host, own, equal = next_host, lines, 0
+                equal += 1
+            if before and equal:
+                texts += [main_text(own, before)] * equal
+                equal = 0
+            if texts:
+                yield given()
+        if equal:
+            texts += [main_text(own, before)] * equal
+            yield given()
 
     return (rows.repartitionByRange("_host", "_path", id_column).sortWithinPartitions("_host", "_path", id_column)
             .mapInArrow(extracted, f"`{id_column}` {types[id_column]}, `{url_column}` {types[url_column]}, text string"))
