@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import (contamination, licenses, packing, page_text, pseudo_likelihood, quality, secrets, sharding, simhash,
-                            warc)
+from caseledger.llm import (contamination, licenses, packing, page_text, pseudo_likelihood, quality, repeats, secrets, sharding,
+                            simhash, warc, whitening)
 from caseledger.sources.tables import table_path
 
 
@@ -103,3 +103,20 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all of them."""
     return pseudo_likelihood.fit_and_score(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct vectors, one row per component."""
+    found, fit = whitening.whiten(spark.read.parquet(table_path(tables_dir, "embeddings")), components=4)
+    explained = [float(v / fit.trace) if fit.trace else None for v in fit.variances] if fit else []
+    share = F.array(*map(F.lit, explained)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("pos", "whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(share, F.col("pos")).alias("explained"), F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words in passages of 35 words or more that stand elsewhere too, and a digest of its other words."""
+    found = repeats.cut_repeats(documents(spark, tables_dir), window=35)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
