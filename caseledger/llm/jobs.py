@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseledger.llm import (contamination, licenses, packing, page_text, pseudo_likelihood, quality, repeats, secrets, sharding,
+from caseledger.llm import (alignment, contamination, licenses, packing, page_text, pseudo_likelihood, quality, repeats, secrets, sharding,
                             simhash, warc, whitening)
 from caseledger.sources.tables import table_path
 
@@ -16,9 +16,9 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def vocabulary_path() -> str:
-    """The word-piece vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary, the word-piece one by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +120,9 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.cut_repeats(documents(spark, tables_dir), window=35)
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned by bytes, and how common their links are."""
+    found = alignment.align(documents(spark, tables_dir), vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.coalesce(F.sha2("groups", 256), F.lit(""))).drop("groups")
