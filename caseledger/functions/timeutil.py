@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: A date, or a date and time of day with an optional offset; a space may stand for the T.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?\z"
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+#: Those of them that a cast to timestamp takes as they are.
+_PLAIN_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}([.]\d+)?(Z|[+-]\d{2}:?\d{2})?)?\z"
 ISO_MS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
@@ -38,9 +40,14 @@ def iso_timestamp(text: Column) -> Column:
     """The instant of an ISO-8601 date or datetime: UTC when it has no offset, NULL for any other text.
 
     A cast alone would also take times without a date, as of the current day,
-    as well as short fields, padding and region names.
+    as well as short fields, padding and region names. It would refuse a
+    decimal comma, and an offset after a time without seconds or without its
+    own minutes, so these are written out first.
     """
-    return F.when(text.rlike(_ISO_INSTANT), text).try_cast("timestamp")
+    written_out = F.regexp_replace(text, ",", ".")
+    written_out = F.regexp_replace(written_out, r"([T ]\d{2}:\d{2})(Z|[+-].*)?$", "$1:00$2")
+    written_out = F.regexp_replace(written_out, r"(:\d{2}(?:[.]\d+)?[+-]\d{2})$", "$1:00")
+    return F.when(text.rlike(_PLAIN_INSTANT), text).when(text.rlike(_ISO_INSTANT), written_out).try_cast("timestamp")
 
 
 def parse_instant(text: Column) -> Column:

@@ -46,10 +46,11 @@ def spread(log: DataFrame) -> DataFrame:
 
     JSON parsing is CPU-bound, so a small landing in one unsplittable file
     would otherwise parse in a single task. A large landing already has many
-    splits and is left as it is (no shuffle).
+    splits and is left as it is (no shuffle). A stream's splits aren't known
+    before it runs, so its batches are always spread.
     """
     cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
+    if not log.isStreaming and log.rdd.getNumPartitions() >= cores:
         return log
     return log.repartition(cores)
 

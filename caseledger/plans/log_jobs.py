@@ -20,7 +20,7 @@ from caseledger.functions.timeutil import parse_date_range
 from caseledger.operators import cases, ingest, outcomes, rollups
 from caseledger.plans import reports
 from caseledger.plans.defaults import resolve_as_of, resolve_range
-from caseledger.schemas import CASE_COLUMNS, EVENT, EVENT_COLUMNS
+from caseledger.schemas import CASE_COLUMNS, EVENT, EVENT_COLUMNS, TEAM_DAY
 from caseledger.settings import DEFAULTS, Settings
 from caseledger.sources.event_log import read_log_table
 
@@ -315,7 +315,7 @@ def build_daily_rollups(spark: SparkSession, tables_dir: str, path: str | None =
     root = _out(spark, path, "rollups").rstrip("/")
     write_changed_days(spark, rollups.conversation_day_rollup(events), f"{root}/conversation_day")
     write_changed_days(spark, rollups.team_day_rollup(events), f"{root}/team_day")
-    return spark.read.parquet(f"{root}/team_day").select(*rollups.TEAM_DAY_COLUMNS)
+    return spark.read.schema(TEAM_DAY).parquet(f"{root}/team_day").select(*rollups.TEAM_DAY_COLUMNS)
 
 
 def team_daily_detail_job(spark: SparkSession, tables_dir: str, team_uuid: str | None = None, desde=None,

@@ -4,6 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+LONG, TEXT, DATE, TIME, FLAG, REAL = T.LongType(), T.StringType(), T.DateType(), T.TimestampType(), T.BooleanType(), T.DoubleType()
+
+
+def columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
 EVENT_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -28,6 +35,16 @@ EVENT = T.StructType([
 ])
 EVENT_COLUMNS = [f.name for f in EVENT.fields]
 
+# A rejected log row.
+QUARANTINE = columns(seq=LONG, received_at=TIME, body=TEXT, reason=TEXT)
+
+# The daily message rollups.
+CONVERSATION_DAY = columns(
+    conversation_href=TEXT, local_date=DATE, first_inbound_at_utc=TIME, first_outbound_after_inbound_at_utc=TIME,
+    inbound_count_day=LONG, outbound_count_day=LONG, answered_same_day=FLAG, team_uuid=TEXT, team_name=TEXT)
+TEAM_DAY = columns(team_uuid=TEXT, local_date=DATE, team_name=TEXT, inbound_count=LONG, outbound_count=LONG,
+                   conversations=LONG, answered_count=LONG)
+
 # The case table as rebuilt from the log (keyed by the opener's seq).
 CASE = T.StructType([
     T.StructField("open_seq", T.LongType()),

@@ -27,9 +27,9 @@ class Settings:
     # events for the ordered scans. A slice is the largest unit of work one
     # task receives for a single conversation.
     scan_slice_seconds: int = 60
-    # Streaming only: a micro-batch's distinct message uuids are broadcast
-    # against the history of accepted uuids up to this many.
-    dedup_broadcast_limit: int = 1_000_000
+    # Streaming only: buckets of conversations that the case state is kept in.
+    # A pipeline keeps the number that it started with.
+    state_buckets: int = 64
 
 
 DEFAULTS = Settings()

@@ -33,6 +33,19 @@ def read_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return normalize_log(raw)
 
 
+def stream_event_log(spark: SparkSession, path: str, fmt: str = "parquet", glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of log files, Parquet or JSON lines, as a stream of new files with the fixed schema."""
+    if fmt not in FORMATS:
+        raise ValueError(f"unknown log format {fmt!r}; expected one of {FORMATS}")
+    reader = spark.readStream.schema(schemas.EVENT_LOG)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.format(fmt).load(path)
+
+
 def normalize_log(raw: DataFrame) -> DataFrame:
     """Project a raw landing onto ``(seq, received_at, body)`` with millisecond times."""
     return raw.select(

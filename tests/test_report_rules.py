@@ -172,6 +172,14 @@ def test_only_iso_texts_are_instants(spark):
     assert found == ["2024-05-03 00:00:00", "2024-05-03 01:02:03.456", "2024-05-03 01:02:00", "2024-05-03 04:02:03", *[None] * 7]
 
 
+def test_short_offsets_and_decimal_commas_are_instants(spark):
+    texts = ["2024-05-03T12:30Z", "2024-05-03T12:30+03:00", "2024-05-03T12:30:00+03", "2024-05-03T12:30:00,123Z", "2024-05-03T12:30-0330",
+             "2024-05-03 12:30:00.5-03", "2024-05-03-03", "2024-05-03T12", "2024-05-03T12:30:00,Z", "2024,05,03"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_instant(F.col("t")).cast("string")).collect()]
+    assert found == ["2024-05-03 12:30:00", "2024-05-03 09:30:00", "2024-05-03 09:30:00", "2024-05-03 12:30:00.123", "2024-05-03 16:00:00",
+                     "2024-05-03 15:30:00.5", None, None, None, None]
+
+
 def test_closed_case_without_a_duration(spark):
     cases = _cases(spark, [{"is_closed": True}, {"is_closed": True, "duration_seconds": 60}, {}])
     day = ("2024-04-10", "2024-04-10")

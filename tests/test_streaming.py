@@ -7,15 +7,19 @@ import json
 import os
 import random
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from caseledger.operators import cases, ingest, outcomes, rollups
 from caseledger.plans import log_jobs, reports
 from caseledger.schemas import CASE_COLUMNS, EVENT_COLUMNS
 from caseledger.sources.event_log import read_event_log, read_log_table
+from caseledger.session import cut_lineage
 from caseledger.streaming import jobs, pipeline
+from caseledger.streaming.store import BatchStore
 from tests.helpers import at, event, events_df, normalize_row
 
 
@@ -121,13 +125,51 @@ def test_late_reply_answers_an_old_closed_case(spark, out_dir):
     assert not rows[3]["answered"]
 
 
-def test_replayed_batch_changes_nothing_and_files_hold_one_row_per_case(spark, out_dir):
+def test_replayed_batch_changes_nothing(spark, out_dir):
     batches = [[event(1, "O", "c", at(0), agent="a"), event(2, "I", "c", at(5))],
                [event(3, "S", "c", at(9), agent="b"), event(4, "I", "d", at(9))]]
     handler = _apply(spark, out_dir, batches)
-    before = _rows(spark.read.parquet(f"{out_dir}/cases"))
-    handler(events_df(spark, batches[1]), 1)
-    assert _rows(spark.read.parquet(f"{out_dir}/cases")) == before and len(before) == 2
+    before = _rows(pipeline.current_cases(spark, out_dir))
+    for again in (handler, handler, pipeline.CaseBatch(out_dir)):
+        again(events_df(spark, batches[1]), 1)
+        assert _rows(pipeline.current_cases(spark, out_dir)) == before and len(before) == 2
+
+
+def test_batch_rewrites_only_what_it_touches(spark, out_dir):
+    later = at(3 * 86_400)
+    _apply(spark, out_dir, [
+        [event(i, "I", f"c{i}", at(i)) for i in range(1, 40)],
+        [event(40, "I", "new", later), event(41, "X", "new", later)],
+    ])
+    parts = BatchStore(out_dir, "cases").last_commit(spark)["parts"]
+    assert sorted(parts["cases"].values()) == [0, 1]
+    assert sum(n == 1 for n in parts["case_state"].values()) <= 1 < sum(n == 0 for n in parts["case_state"].values())
+
+
+def test_unfinished_batches_are_not_read(spark, out_dir):
+    _apply(spark, out_dir, [[event(1, "I", "c", at(0))]])
+    before = _rows(pipeline.current_cases(spark, out_dir))
+    handler = pipeline.CaseBatch(out_dir)
+    handler.store.commit = lambda *args, **facts: None  # the batch stops before its commit
+    handler(events_df(spark, [event(2, "I", "d", at(1))]), 1)
+    assert _rows(pipeline.current_cases(spark, out_dir)) == before
+    with open(f"{out_dir}/_commits/cases/1", "w") as f:
+        f.write('{"batch": 1, "pa')
+    assert _rows(pipeline.current_cases(spark, out_dir)) == before
+
+
+def test_rollups_of_days_that_go_on(spark):
+    rng = random.Random(6)
+    rows = [event(seq, rng.choice("ISS"), rng.choice(["c1", "c2", "c3"]), at(seq // 3 * 20_000),
+                  team=rng.choice([("t1", "T1"), ("t1", "T2"), ("t2", ""), None])) for seq in range(1, 90)]
+    whole = events_df(spark, rows)
+    days, teams = rollups.conversation_day_rollup(whole.limit(0)), rollups.team_day_rollup(whole.limit(0))
+    for i in range(0, 90, 31):
+        new = events_df(spark, rows[i:i + 31])
+        days = cut_lineage(rollups.add_to_conversation_days(days, new))
+        teams = cut_lineage(rollups.add_to_team_days(teams, new))
+    assert _rows(days, rollups.CONVERSATION_DAY_COLUMNS) == _rows(rollups.conversation_day_rollup(whole), rollups.CONVERSATION_DAY_COLUMNS)
+    assert _rows(teams, rollups.TEAM_DAY_COLUMNS) == _rows(rollups.team_day_rollup(whole), rollups.TEAM_DAY_COLUMNS)
 
 
 def test_random_events_in_small_batches_give_the_cases_of_one_batch(spark, out_dir):
@@ -165,8 +207,43 @@ def test_table_of_part_files_whose_first_has_no_message(spark, out_dir):
     assert streamed == built and [r.answered for r in built] == [True]
 
 
+def test_uuids_are_looked_up_in_keyed_state(spark, out_dir):
+    """A small log of JSON lines made up for the test; a late repeat comes after a restart."""
+    def landed(name, first, uuids):
+        os.makedirs(landing, exist_ok=True)
+        with open(f"{landing}/{name}.jsonl", "w") as f:
+            for i, uuid in enumerate(uuids):
+                body = {"event": "message_created", "payload": {"uuid": uuid, "status": "received", "channel": "whatsapp",
+                                                                "contact": {"conversationHref": "c1", "source": "whatsapp"}}}
+                f.write(json.dumps({"seq": first + i, "received_at": "2024-05-01T12:00:00.000Z", "body": json.dumps(body)}) + "\n")
+
+    ran, landing = [], f"{out_dir}/landing"
+
+    class Listener(StreamingQueryListener):
+        onQueryStarted = onQueryTerminated = onQueryIdle = lambda self, e: None
+
+        def onQueryProgress(self, e):
+            ran.extend((s.numRowsTotal, s.numRowsUpdated) for s in e.progress.stateOperators)
+
+    listener = Listener()
+    spark.streams.addListener(listener)
+    try:
+        root = f"{out_dir}/run"
+        landed("a", 1, [f"m{i}" for i in range(50)])
+        assert jobs.stream_ingest_job(spark, out_dir, root=root, log_dir=landing, fmt="json").count() == 50
+        landed("b", 51, ["m7", "new", "new", "m8"])
+        assert jobs.stream_ingest_job(spark, out_dir, root=root, log_dir=landing, fmt="json").count() == 51
+        time.sleep(1)
+    finally:
+        spark.streams.removeListener(listener)
+    assert (51, 1) in ran
+    assert [r.seq for r in pipeline.all_outcomes(spark, root).where("outcome = 'deduped'").orderBy("seq").collect()] == [51, 53, 54]
+
+
 def test_log_without_an_accepted_event(spark, out_dir):
     _log(spark, [(1, "{}")], f"{out_dir}/webhook_log.parquet")
+    assert log_jobs.build_daily_rollups(spark, out_dir).count() == 0
+    assert jobs.stream_daily_rollups_job(spark, out_dir).count() == 0
     assert log_jobs.ingest_webhook_log(spark, out_dir).count() == 0
     assert log_jobs.build_conversation_cases(spark, out_dir).count() == 0
     assert jobs.stream_ingest_job(spark, out_dir).count() == 0
