@@ -12,6 +12,8 @@ checkpoint folder unless given) and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,13 +98,31 @@ def dedup_messages_job(spark: SparkSession, tables_dir: str, settings: Settings
         "seq", "kind", "conversation_href", "message_uuid")
 
 
-def append_archive(spark: SparkSession, new_rows: DataFrame, path: str) -> DataFrame:
-    """Insert into the message archive only the uuids it does not hold yet; existing rows never change."""
-    fresh = new_rows
-    if session.path_exists(spark, path):
-        fresh = new_rows.join(spark.read.schema(new_rows.schema).parquet(path).select("uuid"), "uuid", "left_anti")
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def append_archive(spark: SparkSession, new_rows: DataFrame, path: str, buckets: int = DEFAULTS.archive_buckets) -> DataFrame:
+    """Insert into the message archive only the uuids it does not hold yet; existing rows never change.
+
+    The archive's files are bucketed by uuid, and an archive keeps the number
+    of ``buckets`` that it started with. New rows are dealt to the buckets and
+    meet the archived uuids there, so the archive itself is never shuffled.
+    """
+    table = f"message_archive_{uuid.uuid4().hex}"
+    try:
+        fresh = new_rows
+        if session.path_exists(spark, path):
+            fresh = new_rows.join(_archived_uuids(spark, table, new_rows, path, buckets), "uuid", "left_anti").select(*new_rows.columns)
+        # Dealt out before the write, so that each bucket gets one file.
+        (fresh.repartition(buckets, "uuid").write.mode("append").format("parquet").bucketBy(buckets, "uuid")
+         .option("path", path).saveAsTable(table))
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # the files stay: the table only names them
+    return spark.read.schema(new_rows.schema).parquet(path)
+
+
+def _archived_uuids(spark: SparkSession, table: str, rows: DataFrame, path: str, buckets: int) -> DataFrame:
+    """The uuids of an archive, read through a table that knows its buckets."""
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (uuid) INTO {buckets} BUCKETS LOCATION '{path}'")
+    return spark.table(table).select("uuid")
 
 
 def archive_messages_job(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -121,8 +141,9 @@ def purge_deleted_contacts_job(spark: SparkSession, tables_dir: str, path: str |
     """
     cl = classified_log(spark, tables_dir, settings, keep_bodies="messages")
     target = _out(spark, path, "purged-archive")
-    ingest.archive_without_deleted_contacts(cl).write.parquet(target)
-    return spark.read.parquet(target)
+    if session.path_exists(spark, target):
+        raise ValueError(f"{target} exists already")
+    return append_archive(spark, ingest.archive_without_deleted_contacts(cl), target)
 
 
 def event_outcomes_job(spark: SparkSession, tables_dir: str, path: str | None = None,

@@ -24,6 +24,7 @@ from caseledger.operators.filters import (
     CONDITIONAL, OWNER, RESPONDER, agent_by, filter_date_range, filter_days, filter_team_agent, resolve_as_of,
 )
 from caseledger.functions.timeutil import parse_date_range
+from caseledger.operators.percentiles import grouped_percentiles
 from caseledger.settings import DEFAULTS, Settings
 
 DTA_KEYS = ["dia", "team_uuid", "team_name", "agent_email"]
@@ -215,10 +216,22 @@ def frt_agent_summary(cases: DataFrame, desde, hasta) -> DataFrame:
     return frt_by_agent(cases, desde, hasta, None)
 
 
+def _per_team(cases: DataFrame, measures: list[Column], seconds: Column, percentiles: str) -> DataFrame:
+    """Measures per team uuid and name, with the median and 90th percentile of ``seconds`` as ``percentiles``.
+
+    A team can hold a large share of all cases, so its percentiles come from
+    counts instead of a list of its values.
+    """
+    team = F.struct("team_uuid", "team_name").alias("team")
+    ranked = grouped_percentiles(cases.select(team, seconds.alias("seconds")), "team", "seconds", [0.5, 0.9])
+    return (cases.groupBy(team).agg(*measures).join(ranked.withColumnRenamed("percentiles", percentiles), "team", "left")
+            .select("team.*", "*").drop("team"))
+
+
 def frt_team_summary(cases: DataFrame, desde, hasta) -> DataFrame:
     """FRT per team uuid and name (a renamed team gives two rows)."""
     df = filter_date_range(cases, desde, hasta)
-    out = df.groupBy("team_uuid", "team_name").agg(*_frt_measures())
+    out = _per_team(df, _frt_measures()[:-1], F.when(F.col("answered"), F.col("first_response_seconds")), "_frt_q")
     return _frt_finish(out).orderBy(F.col("team_name").asc_nulls_last(), F.col("team_uuid").asc_nulls_last()).select(
         "team_uuid", "team_name", "casos_abiertos", "casos_respondidos", *FRT_STATS)
 
@@ -375,7 +388,7 @@ def duration_agent_summary(cases: DataFrame, desde, hasta) -> DataFrame:
 def duration_team_summary(cases: DataFrame, desde, hasta) -> DataFrame:
     """Duration stats per team uuid and name."""
     df = filter_date_range(cases, desde, hasta)
-    out = df.groupBy("team_uuid", "team_name").agg(*_duration_measures(timed_only=True))
+    out = _per_team(df, _duration_measures(timed_only=True)[:-1], F.when(F.col("is_closed"), F.col("duration_seconds")), "_d_q")
     return _duration_finish(out).orderBy(F.col("team_name").asc_nulls_last(), F.col("team_uuid").asc_nulls_last()
                                          ).select("team_uuid", "team_name", *DURATION_STATS)
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from caseledger import session
 from caseledger.operators import cases, ingest
-from caseledger.plans import case_reports
+from caseledger.plans import case_reports, log_jobs, table_jobs
 from caseledger.sources.event_log import read_log_table
 
 
@@ -48,6 +51,27 @@ def test_contact_hours_broadcasts_only_the_hour_counts(spark, medium_dir):
             assert "FileScan" not in line
 
 
+def test_open_case_reports_skip_closed_cases_of_every_day(spark, medium_dir, out_dir):
+    path = f"{out_dir}/stored_cases.parquet"
+    table_jobs.migrate_case_history_job(spark, medium_dir, path=path)
+    found = case_reports.abandoned_live_report(spark, out_dir, desde="2024-04-20", hasta="2024-04-30", as_of="2024-05-01T00:00:00Z")
+    scan = next(line for line in _plan(found).splitlines() if "FileScan parquet" in line)
+    assert re.search(r"PartitionFilters: \[[^\]]*NOT is_closed", scan), scan
+    assert found.where("dia < '2024-04-20'").count() > 0
+
+
+def test_growing_archive_is_not_shuffled(spark):
+    path = session.scratch_path(spark, "archive")
+    rows = lambda a, b: spark.range(a, b).select(F.col("id").cast("string").alias("uuid"), F.lit("x").alias("payload"))
+    log_jobs.append_archive(spark, rows(0, 3000), path, buckets=8)
+    try:
+        plan = _plan(rows(2000, 4000).join(log_jobs._archived_uuids(spark, "archive_plan", rows(0, 1), path, 8).hint("merge"), "uuid", "left_anti"))
+    finally:
+        spark.sql("DROP TABLE archive_plan")
+    assert plan.count("Exchange hashpartitioning(uuid") == 1 and "SelectedBucketsCount: 8 out of 8" in plan
+    assert log_jobs.append_archive(spark, rows(2000, 4000), path, buckets=8).count() == 4000
+
+
 def test_reports_over_written_case_tables_prune_day_partitions(spark, small_dir, out_dir):
     import os
 

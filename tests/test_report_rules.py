@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from caseledger.functions.rounding import mean_2dp, pct
 from caseledger.functions.timeutil import parse_date_range, parse_instant
+from caseledger.operators.percentiles import grouped_percentiles
 from caseledger.plans import reports
 from caseledger.schemas import STORED_CASE
 
@@ -180,6 +182,16 @@ def test_short_offsets_and_decimal_commas_are_instants(spark):
                      "2024-05-03 15:30:00.5", None, None, None, None]
 
 
+def test_percentiles_from_counts(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, 0, rng.randrange(30), rng.randrange(20_000)])) for _ in range(3000)] + [("c", 5), ("d", None)]
+    table = spark.createDataFrame(rows, "g string, v long").select(F.struct("g").alias("g"), "v")
+    found = {r.g.g: r.percentiles for r in grouped_percentiles(table, "g", "v", [0.5, 0.9, 0.0, 1.0]).collect()}
+    want = {r.g.g: r.q for r in table.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, [0.5, 0.9, 0.0, 1.0]))).alias("q")).where("q IS NOT NULL").collect()}
+    assert set(found) == set(want) == {"a", "b", "c", None}
+    assert all(found[g] == pytest.approx(want[g]) for g in want)
+
+
 def test_closed_case_without_a_duration(spark):
     cases = _cases(spark, [{"is_closed": True}, {"is_closed": True, "duration_seconds": 60}, {}])
     day = ("2024-04-10", "2024-04-10")
