@@ -528,6 +528,17 @@ def ingest_events(cl: DataFrame) -> DataFrame:
     return accepted(deduplicated(cl))
 
 
+def message_texts(cl: DataFrame) -> DataFrame:
+    """``seq``, ``text`` and number of ``attachments`` of every message; ``cl`` must keep message bodies."""
+    messages = cl.where(F.col("kind").isin("I", "S")).select("seq", "payload_from", J.parse(F.col("body")).alias("v"))
+    payload = (F.when(F.col("payload_from") == "body", F.col("v"))
+               .when(F.col("payload_from") == "data", J.field(F.col("v"), "$.data")).otherwise(J.field(F.col("v"), "$.payload")))
+    return messages.select("seq", payload.alias("p")).select(
+        "seq", J.as_text(J.field(F.col("p"), "$.text")).alias("text"),
+        F.size(F.try_variant_get("p", "$.attachments", "array<variant>")).alias("attachments")).withColumn(
+        "attachments", F.when(F.col("attachments") > 0, F.col("attachments")).otherwise(0))
+
+
 def platform_notices(cl: DataFrame) -> DataFrame:
     """Events of kinds that are not ingested: ``seq, event``, and the ``subject_uuid`` and ``status`` they name."""
     return cl.where(F.col("notice").isNotNull()).select("seq", "notice.*")

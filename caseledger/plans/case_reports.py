@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caseledger import session
 from caseledger.functions.timeutil import local_day
-from caseledger.operators import filters
+from caseledger.operators import filters, histories
 from caseledger.plans import reports
 from caseledger.plans.defaults import day_span, resolve_as_of, resolve_range
 from caseledger.settings import DEFAULTS, Settings
@@ -229,6 +229,11 @@ def frt_sla_by_team_report(spark: SparkSession, tables_dir: str, desde=None, has
     return reports.frt_sla_by_team(cases, *resolve_range(cases, desde, hasta), max_seconds)
 
 
+def close_time_curve_report(spark: SparkSession, tables_dir: str):
+    """Per team, the share of cases still unclosed after each hour of age."""
+    return histories.close_time_curve(_cases(spark, tables_dir))
+
+
 def contact_hours_report(spark: SparkSession, tables_dir: str, as_of=None):
     """Cases opened in the 7 days before ``as_of`` by local hour."""
     cases = _cases(spark, tables_dir)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caseledger import session
 from caseledger.functions.timeutil import parse_date_range
-from caseledger.operators import cases, ingest, outcomes, rollups
+from caseledger.operators import cases, histories, ingest, outcomes, rollups
 from caseledger.plans import reports
 from caseledger.plans.defaults import resolve_as_of, resolve_range
 from caseledger.schemas import CASE_COLUMNS, EVENT, EVENT_COLUMNS, TEAM_DAY
@@ -121,7 +121,8 @@ def append_archive(spark: SparkSession, new_rows: DataFrame, path: str, buckets:
 def _archived_uuids(spark: SparkSession, table: str, rows: DataFrame, path: str, buckets: int) -> DataFrame:
     """The uuids of an archive, read through a table that knows its buckets."""
     columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (uuid) INTO {buckets} BUCKETS LOCATION '{path}'")
+    quoted = path.replace("\\", r"\\").replace("'", r"\'")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (uuid) INTO {buckets} BUCKETS LOCATION '{quoted}'")
     return spark.table(table).select("uuid")
 
 
@@ -235,6 +236,21 @@ def abandonment_stamps_job(spark: SparkSession, tables_dir: str, settings: Setti
         "open_seq", "was_abandoned_24h")
 
 
+def case_ownership_history_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Who owned each case and when, one row per period of ownership."""
+    return histories.ownership_periods(_segmented(spark, tables_dir, settings))
+
+
+def case_transcripts_job(spark: SparkSession, tables_dir: str, path: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write and return every message with its text, in its case and in order."""
+    cl = classified_log(spark, tables_dir, settings, keep_bodies="messages")
+    seg = cases.segmented(ingest.ingest_events(cl), settings, materialize=True)
+    target = _out(spark, path, "transcripts")
+    found = histories.transcripts(seg, ingest.message_texts(cl))
+    found.write.mode("overwrite").parquet(target)
+    return spark.read.schema(found.schema).parquet(target)
+
+
 def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
                   events_path: str | None = None) -> DataFrame:
     """The whole case table rebuilt from the log, or from published events (not written)."""
