@@ -9,13 +9,13 @@ and the chances of all possible words sum to one.
 
 The network has one hidden layer over the neighbours' embeddings. It first
 chooses a group of outcomes and then one of the group, which takes far less
-time than choosing among all. One trainer per core reads its share of the
-texts, and after each round the trainers' weights are averaged in Spark.
+time than choosing among all. Groups of frequent outcomes are small and those of
+rare ones large, so most choices are short. Each trainer reads a few partitions
+of the texts, and after each round the trainers' weights are averaged in Spark.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,8 +38,8 @@ _ENDING = 1 << 24
 _PRIOR = 10
 #: Words that the network works on at a time.
 _CHUNK = 8192
-#: From this many words on, a round of training reads only its share of the texts.
-_LARGE = 10_000_000
+#: Partitions of the texts that one trainer reads.
+_TRAINER_PARTITIONS = 4
 
 
 def _spelling(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,25 +139,23 @@ def _numbers(texts: pa.StringArray, known: Vocabulary) -> tuple[np.ndarray, np.n
 class _Network:
     """All weights are rows of one matrix. The first hidden unit is always one, so its weights are the outcomes' own."""
 
-    def __init__(self, weights: np.ndarray, outcomes: int):
-        self.weights, self.size = weights, math.isqrt(outcomes - 1) + 1
-        groups = -(-outcomes // self.size)
+    def __init__(self, weights: np.ndarray, counts: np.ndarray):
+        self.weights, self.group, self.edges = weights, *_groups(counts)
         self.embedded, self.out, self.groups, self.near, self.bias = np.split(
-            weights, np.cumsum([outcomes + 1, outcomes, groups, 2 * REACH]))
+            weights, np.cumsum([len(counts) + 1, len(counts), len(self.edges) - 1, 2 * REACH]))
 
     @classmethod
     def untrained(cls, counts: np.ndarray, hidden: int = 32, seed: int = 0) -> _Network:
         """Gives every outcome its share of the counts wherever it stands."""
-        n = len(counts)
-        size = math.isqrt(n - 1) + 1
-        groups = -(-n // size)
-        new = cls(np.zeros((2 * n + 2 + groups + 2 * REACH, hidden), dtype=np.float32), n)
+        n, edges = len(counts), _groups(counts)[1]
+        groups = len(edges) - 1
+        new = cls(np.zeros((2 * n + 2 + groups + 2 * REACH, hidden), dtype=np.float32), counts)
         new.embedded[:] = np.random.default_rng(seed).normal(0, 0.1, new.embedded.shape)
         new.near[:] = 1 + np.random.default_rng(seed + 1).normal(0, 0.5, new.near.shape)
         new.out[:, 1:] = np.random.default_rng(seed + 2).normal(0, 0.1, (n, hidden - 1))
         new.groups[:, 1:] = np.random.default_rng(seed + 3).normal(0, 0.1, (groups, hidden - 1))
         new.out[:, 0] = np.log(counts + 1)
-        new.groups[:, 0] = np.log(np.add.reduceat(counts + 1, np.arange(0, n, size)))
+        new.groups[:, 0] = np.log(np.add.reduceat(counts + 1, edges[:-1]))
         return new
 
     def logs(self, numbers: np.ndarray, slopes: _Network | None = None) -> np.ndarray:
@@ -166,20 +164,21 @@ class _Network:
         seen = self.embedded[numbers]
         shifts = [s for s in range(2 * REACH + 1) if s != REACH]
         inner = np.repeat(self.bias, n, axis=0)
+        weighed = np.empty_like(inner)
         for near, s in zip(self.near, shifts):
-            inner += near * seen[s:s + n]
+            inner += np.multiply(near, seen[s:s + n], out=weighed)
         inner = np.tanh(inner, out=inner)
         inner[:, 0] = 1
         own = numbers[REACH:REACH + n] - 1
         order = np.argsort(own, kind="stable")
         order = order[np.searchsorted(own[order], 0):]
         own, inner = own[order], inner[order]
-        group = own // self.size
+        group = self.group[own]
         found, back = _choose(inner, self.groups, group, slopes and slopes.groups)
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(own)] if len(own) else []
         for a, b in zip(edges, edges[1:]):
-            first = int(group[a]) * self.size
-            part = slice(first, first + self.size)
+            first = self.edges[group[a]]
+            part = slice(first, self.edges[group[a] + 1])
             more, more_back = _choose(inner[a:b], self.out[part], own[a:b] - first, slopes and slopes.out[part])
             found[a:b] += more
             if slopes:
@@ -193,14 +192,25 @@ class _Network:
             embedded = np.zeros_like(seen)
             for i, s in enumerate(shifts):
                 slopes.near[i] += np.einsum("ij,ij->j", whole, seen[s:s + n])
-                embedded[s:s + n] += whole * self.near[i]
+                embedded[s:s + n] += np.multiply(whole, self.near[i], out=weighed)
             order = np.argsort(numbers, kind="stable")
-            new = np.diff(numbers[order], prepend=-1) > 0
-            cells = (np.cumsum(new) - 1)[:, None] * inner.shape[1] + np.arange(inner.shape[1])
-            slopes.embedded[numbers[order][new]] += np.bincount(cells.ravel(), weights=embedded[order].ravel()).reshape(-1, inner.shape[1])
+            new = np.flatnonzero(np.diff(numbers[order], prepend=-1))
+            slopes.embedded[numbers[order[new]]] += np.add.reduceat(embedded[order], new)
         return logs
 
 
+def _groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each outcome, and the groups' edges.
+
+    A choice costs as many steps as there are groups and outcomes in the own
+    group. That is least on average when a group's size is one over the root of its
+    outcomes' share.
+    """
+    steps = np.sqrt((counts + 1) / (counts + 1).sum())
+    first = np.diff(np.floor(np.cumsum(steps) - steps / 2), prepend=-1) > 0
+    return np.cumsum(first) - 1, np.append(np.flatnonzero(first), len(counts))
+
+
 def _choose(inner, weights, own, slope):
     """Log-chance of each row's own choice; with ``slope``, also how the loss changes with ``inner``."""
     chances = inner @ weights.T
@@ -225,20 +235,20 @@ def _chunks(numbers: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
         yield a, numbers[a:a + size + 2 * REACH]
 
 
-def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, rate: float = 0.1, chunk: int = _CHUNK,
+def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, passes: int = 1, rate: float = 0.1, chunk: int = _CHUNK,
           text_column: str = "text") -> np.ndarray:
-    """The network's weights after every window of the documents was learned from, with Adagrad.
+    """The network's weights after every window of the documents was learned from ``passes`` times, with Adagrad.
 
-    Of a large corpus, each round reads another share of the texts; of a small one, all.
+    Each of a pass's ``rounds`` reads another share of the texts.
     """
     outcomes = len(known.counts)
     weights = _Network.untrained(known.counts).weights
     columns = [f"w{i}" for i in range(weights.shape[1])]
-    trainers = documents.sparkSession.sparkContext.defaultParallelism
+    trainers = -(-documents.rdd.getNumPartitions() // _TRAINER_PARTITIONS)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _Network(weights.copy(), outcomes)
-        slopes, squares, waiting = _Network(np.zeros_like(weights), outcomes), np.ones_like(weights), 0
+        own = _Network(weights.copy(), known.counts)
+        slopes, squares, waiting = _Network(np.zeros_like(weights), known.counts), np.ones_like(weights), 0
 
         def step():
             squares[:] += slopes.weights**2
@@ -257,10 +267,8 @@ def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, rate: float
         changed = np.flatnonzero((squares > 1).any(1))
         yield pa.RecordBatch.from_arrays([pa.array(changed), *(pa.array(c) for c in own.weights[changed].T.copy())], ["at", *columns])
 
-    for i in range(rounds):
-        texts = documents.select(text_column)
-        if known.counts.sum() >= _LARGE:
-            texts = texts.where(F.pmod(F.xxhash64(text_column), F.lit(rounds)) == i)
+    for i in range(passes * rounds):
+        texts = documents.select(text_column).where(F.pmod(F.xxhash64(text_column), F.lit(rounds)) == i % rounds)
         found = (texts.coalesce(trainers).mapInArrow(trained, ", ".join(["at bigint", *(f"{c} float" for c in columns)]))
                  .groupBy("at").agg(*(F.avg(c).cast("float").alias(c) for c in columns)).toArrow())
         weights = weights.copy()
@@ -275,7 +283,7 @@ def score(documents: DataFrame, known: Vocabulary, weights: np.ndarray, id_colum
     come back each; other columns are not read.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = _Network(weights, len(known.counts))
+        network = _Network(weights, known.counts)
         for batch in batches:
             for part in slices(batch, 1):
                 numbers, place, within, row, n = _numbers(part.column(1), known)

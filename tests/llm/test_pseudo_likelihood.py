@@ -25,8 +25,8 @@ def test_counts_scores_and_held_out_order(spark):
     known = pl.vocabulary(table, 5)
     assert known.words.to_pylist() == sorted(words, key=lambda w: (-words[w], w))
     assert known.counts.sum() == sum(words.values())
-    weights = pl.train(table, known, rounds=6, chunk=128)
-    network = pl._Network(weights, len(known.counts))
+    weights = pl.train(table, known, rounds=1, passes=6, chunk=128)
+    network = pl._Network(weights, known.counts)
     edges = [0] * pl.REACH
     the, cat = known.of(pa.array(["the", "cat"]))[0]
     every = [network.logs(np.array([*edges, i, cat, *edges]))[0] for i in range(1, len(known.counts) + 1)]
@@ -44,9 +44,10 @@ def test_counts_scores_and_held_out_order(spark):
 
 def test_slopes():
     rng = np.random.default_rng(3)
-    network = pl._Network.untrained(np.arange(1.0, 12), hidden=4)
-    network = pl._Network(network.weights.astype(np.float64), 11)
-    slopes = pl._Network(np.zeros_like(network.weights), 11)
+    counts = np.arange(1.0, 12)
+    network = pl._Network.untrained(counts, hidden=4)
+    network = pl._Network(network.weights.astype(np.float64), counts)
+    slopes = pl._Network(np.zeros_like(network.weights), counts)
     numbers = np.concatenate([[0] * 3, rng.integers(1, 12, 20), [0] * 3, rng.integers(1, 12, 9), [0] * 3])
     network.logs(numbers, slopes)
     for at in np.ndindex(network.weights.shape):
