@@ -37,6 +37,8 @@ _OPEN_END = r"[\s\p{Z}\x0B\x1C-\x1F\x{85}]\z|^\z"
 #: Words for the faster of two equal encoders: short, of ASCII and Latin letters, with a visible end.
 _PLAIN_WORD = r"^[\t\n\r\x20-\x7EÀ-ƿ]{0,200}[\x21-\x7EÀ-ƿ]\z"
 _LINE = 4096
+#: Bytes of text aligned at a time: an alignment takes many times their space.
+_SLICE_BYTES = 4 << 20
 
 
 class ByteTokens:
@@ -228,7 +230,7 @@ def _first_counts(texts: DataFrame, paths: tuple[str, str], most: int = 1 << 20)
         tokenizers = _tokenizers(*paths)
         pairs, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, _SLICE_BYTES):
                 found = Aligned(part.column(0), *tokenizers)
                 used = np.bincount(found.word[np.repeat(found.real, np.diff(found.edges))], minlength=len(found.n_a))
                 new = found.a * len(tokenizers[1].sizes) + found.b
@@ -325,7 +327,7 @@ def _looked_up(rows: DataFrame, paths: tuple[str, str], table, highest, last: bo
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = _tokenizers(*paths)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, _SLICE_BYTES):
                 found = Aligned(part.column(1), *tokenizers)
                 pairs, at = np.unique(found.a * len(tokenizers[1].sizes) + found.b, return_inverse=True)
                 counts = table.value.of(pairs)[at]
