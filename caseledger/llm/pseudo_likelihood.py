@@ -10,8 +10,8 @@ and the chances of all possible words sum to one.
 The network has one hidden layer over the neighbours' embeddings. It first
 chooses a group of outcomes and then one of the group, which takes far less
 time than choosing among all. Groups of frequent outcomes are small and those of
-rare ones large, so most choices are short. Each trainer reads a few partitions
-of the texts, and after each round the trainers' weights are averaged in Spark.
+rare ones large, so most choices are short. A set number of trainers share
+the texts, and after each round their weights are averaged in Spark.
 """
 
 from __future__ import annotations
@@ -37,9 +37,7 @@ _ENDING = 1 << 24
 #: Letters that a letter's general frequency weighs as much as.
 _PRIOR = 10
 #: Words that the network works on at a time.
-_CHUNK = 8192
-#: Partitions of the texts that one trainer reads.
-_TRAINER_PARTITIONS = 4
+_CHUNK = 16384
 
 
 def _spelling(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,6 +52,13 @@ def _spelling(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return letters[last - 1] << 8 | letters[last], letters[at + 1] << 16 | letters[at + 2] << 8 | letters[at], word[at]
 
 
+def _endings(words: pa.StringArray) -> np.ndarray:
+    """Each word's last two bytes as a number; a zero stands before a single one."""
+    offsets, data = buffers(words)
+    ends = offsets[1:]
+    return np.where(ends - offsets[:-1] > 1, data[np.maximum(ends - 2, 0)].astype(np.int64), 0) << 8 | data[ends - 1]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Number 0 is the edge of a text, then the classes of endings, then the words by frequency."""
@@ -70,15 +75,17 @@ class Vocabulary:
     alone: np.ndarray
     after: np.ndarray
 
-    def of(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number, and the logarithm of its chance within that number: zero for all but rare words."""
+    def of(self, words: pa.StringArray, numbers_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number, and the logarithm of its chance within that number: zero for all but rare words, or for ``numbers_only``."""
         coded = words.dictionary_encode()
         number = pc.fill_null(pc.index_in(coded.dictionary, self.words), -1).to_numpy().astype(np.int64) + 1 + ENDINGS
         logs = np.zeros(len(number))
         rare = np.flatnonzero(number == ENDINGS)
         if len(rare):
-            ending, cells, word = _spelling(coded.dictionary.take(pa.array(rare)))
-            number[rare] = 1 + ending % ENDINGS
+            spelled = coded.dictionary.take(pa.array(rare))
+            number[rare] = 1 + _endings(spelled) % ENDINGS
+        if len(rare) and not numbers_only:
+            ending, cells, word = _spelling(spelled)
             chance = self.alone[cells & 255] + self.after[cells >> 8]
             if len(self.spelled):
                 place = np.minimum(np.searchsorted(self.spelled, cells), len(self.spelled) - 1)
@@ -127,12 +134,12 @@ def vocabulary(documents: DataFrame, least_count: int = 500, text_column: str =
         np.log((n + _PRIOR * alone[cell & 255]) / after[cell >> 8]), np.log(alone), np.log(_PRIOR / after))
 
 
-def _numbers(texts: pa.StringArray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _numbers(texts: pa.StringArray, known: Vocabulary, numbers_only: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' words as numbers with edges around each text; each word's place there, chance within its number and row; words per row."""
     words = split_words(texts, LOWER_ALNUM)
     place = np.arange(len(words.row)) + REACH * (words.row + 1)
     numbers = np.zeros(len(words.row) + REACH * (len(texts) + 1), dtype=np.int64)
-    numbers[place], logs = known.of(words.words)
+    numbers[place], logs = known.of(words.words, numbers_only)
     return numbers, place, logs, words.row, words.counts
 
 
@@ -174,12 +181,14 @@ class _Network:
         order = order[np.searchsorted(own[order], 0):]
         own, inner = own[order], inner[order]
         group = self.group[own]
-        found, back = _choose(inner, self.groups, group, slopes and slopes.groups)
+        # Unless weights are large, no exponential can overflow or vanish.
+        large = max(np.abs(w).sum(1).max() for w in (self.groups, self.out)) > 60
+        found, back = _choose(inner, self.groups, group, large, slopes and slopes.groups)
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(own)] if len(own) else []
         for a, b in zip(edges, edges[1:]):
             first = self.edges[group[a]]
             part = slice(first, self.edges[group[a] + 1])
-            more, more_back = _choose(inner[a:b], self.out[part], own[a:b] - first, slopes and slopes.out[part])
+            more, more_back = _choose(inner[a:b], self.out[part], own[a:b] - first, large, slopes and slopes.out[part])
             found[a:b] += more
             if slopes:
                 back[a:b] += more_back
@@ -211,22 +220,21 @@ def _groups(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(first) - 1, np.append(np.flatnonzero(first), len(counts))
 
 
-def _choose(inner, weights, own, slope):
+def _choose(inner, weights, own, large, slope):
     """Log-chance of each row's own choice; with ``slope``, also how the loss changes with ``inner``."""
     chances = inner @ weights.T
-    if np.abs(weights).sum(1).max() > 60:  # else no exponential can overflow or vanish
+    if large:
         chances -= chances.max(1, keepdims=True, initial=-np.inf)
     rows = np.arange(len(own))
     logs = chances[rows, own]
     np.exp(chances, out=chances)
-    total = chances @ np.ones((len(weights), 1), dtype=chances.dtype)
+    total = chances.sum(1, keepdims=True)
     logs = logs - np.log(total[:, 0])
     if slope is None:
         return logs, None
-    chances /= total
-    chances[rows, own] -= 1
-    slope += chances.T @ inner
-    return logs, chances @ weights
+    chances[rows, own] -= total[:, 0]
+    slope += chances.T @ (inner / total)
+    return logs, chances @ weights / total
 
 
 def _chunks(numbers: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -235,16 +243,16 @@ def _chunks(numbers: np.ndarray, size: int) -> Iterator[tuple[int, np.ndarray]]:
         yield a, numbers[a:a + size + 2 * REACH]
 
 
-def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, passes: int = 1, rate: float = 0.1, chunk: int = _CHUNK,
-          text_column: str = "text") -> np.ndarray:
+def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, passes: int = 1, trainers: int = 8, rate: float = 0.1,
+          chunk: int = _CHUNK, text_column: str = "text") -> np.ndarray:
     """The network's weights after every window of the documents was learned from ``passes`` times, with Adagrad.
 
-    Each of a pass's ``rounds`` reads another share of the texts.
+    Each of a pass's ``rounds`` reads another share of the texts. More
+    ``trainers`` are faster, but each sends all its weights.
     """
     outcomes = len(known.counts)
     weights = _Network.untrained(known.counts).weights
     columns = [f"w{i}" for i in range(weights.shape[1])]
-    trainers = -(-documents.rdd.getNumPartitions() // _TRAINER_PARTITIONS)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _Network(weights.copy(), known.counts)
@@ -257,7 +265,7 @@ def train(documents: DataFrame, known: Vocabulary, rounds: int = 4, passes: int
 
         for batch in batches:
             for part in slices(batch, 0):
-                for _, numbers in _chunks(_numbers(part.column(0), known)[0], chunk):
+                for _, numbers in _chunks(_numbers(part.column(0), known, numbers_only=True)[0], chunk):
                     own.logs(numbers, slopes)
                     waiting += len(numbers)
                     if waiting >= outcomes:  # a step takes time for every outcome
