@@ -39,14 +39,23 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Class, id or role names of what surrounds an article; a name counts alone or before a hyphen or underscore.
 _FRAME = re.compile(r"(?:^|\s)(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|cookies?|notices?|alert|consent|comments?|replies|"
                     r"respond|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-header|share|social|related|"
-                    r"newsletter|subscribe|subscription|popup|modal|complementary|contentinfo|search)(?=$|[\s_-])", re.IGNORECASE)
+                    r"newsletter|subscribe|subscription|popup|modal|complementary|contentinfo|search)(?=$|[\s_-])"
+                    r"|[_-](?:comments|share)(?=$|\s)", re.IGNORECASE)
+#: Those of them that never hold the article.
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?=$|[\s_-])", re.IGNORECASE)
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines, each with whether it stands in a marked article."""
+    """Collects a page's lines, each with whether it stands in a marked article.
 
-    def __init__(self):
+    Elements are numbered by their start tags; those in ``spared`` aren't dropped for a name or for being a form.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.spared, self.number = spared, 0
+        self.wrapper = 0  # the dropped element, if it may be a wrapper of the article
+        self.hidden: dict[int, tuple[bool, int]] = {}  # such elements: whether an article is in them, and how much text
         self.lines: list[tuple[bool, str]] = []
         self.text: list[str] = []
         self.main = 0
@@ -60,11 +69,18 @@ class _Lines(HTMLParser):
             if line:
                 self.lines.append((self.main > 0, line))
 
+    def _hide(self, marked: bool, size: int):
+        if self.wrapper:
+            before = self.hidden.get(self.wrapper, (False, 0))
+            self.hidden[self.wrapper] = before[0] or marked, before[1] + size
+
     def handle_starttag(self, tag, attrs):
+        self.number += 1
         if self.dropped:
             if not self._ends_dropped(tag):
                 if tag not in _VOID:
                     self.dropped.append(tag)
+                    self._hide(tag in _MAIN, 0)
                 return
             self.dropped.clear()
         if tag in _BLOCKS:
@@ -73,9 +89,13 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        if tag in _DROPPED or tag == "header" and not self.main or tag not in ("html", "body") and any(
-                name in ("class", "id", "role") and value and _FRAME.search(value) for name, value in attrs):
+        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        by_name = tag not in ("html", "body") and _FRAME.search(names)
+        always = tag in _DROPPED - {"form"} or tag == "header" and not self.main
+        if always or (tag == "form" or by_name) and self.number not in self.spared:
             self.dropped.append(tag)
+            self.wrapper = 0 if always or self.main or _REPLIES.search(names) else self.number
+            self._hide(tag in _MAIN, 0)
             return
         if tag in _MAIN:
             self.main += 1
@@ -125,15 +145,29 @@ class _Lines(HTMLParser):
             self.dropped.clear()
         if not self.dropped:
             self.text.append(data)
+        elif self.wrapper and self.dropped[-1] not in _DROPPED - {"form"}:
+            self._hide(False, len(data.strip()))
 
 
 def lines_of(html: str | None) -> list[tuple[bool, str]]:
-    """A page's lines in order, each with whether it stands in a marked article."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser._end_line()
-    return parser.lines
+    """A page's lines in order, each with whether it stands in a marked article.
+
+    A name such as ``menu-closed``, or a form, can also wrap the whole page. So
+    where no marked article is left, the dropped elements that hold one are
+    kept after all, and where no line is left, the one with the most text.
+    """
+    spared: frozenset[int] = frozenset()
+    while True:
+        parser = _Lines(spared)
+        parser.feed(html or "")
+        parser.close()
+        parser._end_line()
+        wrappers = [] if any(marked for marked, _ in parser.lines) else [n for n, (marked, _) in parser.hidden.items() if marked]
+        if not wrappers and not parser.lines:
+            wrappers = [n for n, (_, size) in parser.hidden.items() if size and size == max(s for _, s in parser.hidden.values())][:1]
+        if not wrappers:
+            return parser.lines
+        spared |= frozenset(wrappers)
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
