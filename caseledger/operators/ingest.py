@@ -410,8 +410,10 @@ def classify(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     # What the platform says about a message or contact in events that are not ingested.
     notice = F.when(route == UNSUPPORTED, F.struct(
         "event", F.col("s_uuid").alias("subject_uuid"), F.col("s_status").alias("status")))
+    contact_uuid = (F.when((route == CONTACT) & ~_non_null("contact"), _text("uuid"))
+                    .when(route.isin(*HANDLED), _text("c_uuid")))
     return (df.withColumn("stage_outcome", outcome).withColumn("stage_reason", reason)
-            .withColumn("notice", notice).withColumn("contact_uuid", F.when(route == MESSAGE, F.col("s_c_uuid"))))
+            .withColumn("notice", notice).withColumn("contact_uuid", contact_uuid))
 
 
 CLASSIFIED_COLUMNS = [
@@ -421,7 +423,7 @@ CLASSIFIED_COLUMNS = [
 
 
 def classified(log: DataFrame, settings: Settings = DEFAULTS, keep_bodies: str = "rejected",
-               materialize: bool = True) -> DataFrame:
+               materialize: bool = True, texts: dict[str, str] | None = None) -> DataFrame:
     """The classified log, parsed once and materialized.
 
     Each body is parsed a single time; the narrow result (routing,
@@ -432,7 +434,9 @@ def classified(log: DataFrame, settings: Settings = DEFAULTS, keep_bodies: str =
     once per use.
 
     ``keep_bodies`` is ``rejected`` (bodies kept only for the quarantine),
-    ``messages`` (also for first-delivery archiving) or ``all``.
+    ``messages`` (also for first-delivery archiving) or ``all``. ``texts`` names
+    further columns and the payload field (of :data:`PAYLOAD_FIELDS`) that each
+    takes its text from, where that is a string.
     """
     df = classify(log, settings)
     keep = {
@@ -440,7 +444,8 @@ def classified(log: DataFrame, settings: Settings = DEFAULTS, keep_bodies: str =
         "messages": (F.col("stage_outcome") == "rejected") | F.col("kind").isin("I", "S"),
         "all": F.lit(True),
     }[keep_bodies]
-    df = df.withColumn("body", F.when(F.coalesce(keep, F.lit(False)), F.col("body"))).select(*CLASSIFIED_COLUMNS)
+    df = df.withColumn("body", F.when(F.coalesce(keep, F.lit(False)), F.col("body"))).select(
+        *CLASSIFIED_COLUMNS, *[_text(k).alias(name) for name, k in (texts or {}).items()])
     return cut_lineage(df) if materialize else df
 
 
@@ -480,9 +485,9 @@ def deduplicated(classified: DataFrame) -> DataFrame:
     return mark_repeats(candidate_rows(classified))
 
 
-def accepted(deduped: DataFrame) -> DataFrame:
-    """Accepted events: the rows that reach the case builder, in event columns."""
-    return deduped.where(~F.col("is_repeat") & F.col("stage_outcome").isNull()).select(*EVENT_COLUMNS)
+def accepted(deduped: DataFrame, *more: str) -> DataFrame:
+    """Accepted events: the rows that reach the case builder, in event columns and ``more``."""
+    return deduped.where(~F.col("is_repeat") & F.col("stage_outcome").isNull()).select(*EVENT_COLUMNS, *more)
 
 
 # ---------------------------------------------------------------------------
@@ -523,9 +528,9 @@ def dedup_messages(cl: DataFrame) -> DataFrame:
     return deduplicated(cl).where(~F.col("is_repeat")).select(*EVENT_COLUMNS)
 
 
-def ingest_events(cl: DataFrame) -> DataFrame:
-    """The accepted events: routed, valid, on the channel, keyed and not repeated."""
-    return accepted(deduplicated(cl))
+def ingest_events(cl: DataFrame, *more: str) -> DataFrame:
+    """The accepted events: routed, valid, on the channel, keyed and not repeated; with ``more`` columns of ``cl``."""
+    return accepted(deduplicated(cl), *more)
 
 
 def message_texts(cl: DataFrame) -> DataFrame:

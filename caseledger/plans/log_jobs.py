@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from caseledger import session
 from caseledger.functions.timeutil import parse_date_range
-from caseledger.operators import cases, histories, ingest, outcomes, rollups
+from caseledger.operators import cases, customers, histories, ingest, outcomes, rollups
 from caseledger.plans import reports
 from caseledger.plans.defaults import resolve_as_of, resolve_range
 from caseledger.schemas import CASE_COLUMNS, EVENT, EVENT_COLUMNS, TEAM_DAY
@@ -28,10 +28,10 @@ from caseledger.sources.event_log import read_log_table
 
 
 def classified_log(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
-                   keep_bodies: str = "rejected") -> DataFrame:
+                   keep_bodies: str = "rejected", texts: dict[str, str] | None = None) -> DataFrame:
     """The log, classified once and materialized."""
     session.prepare(spark)
-    return ingest.classified(read_log_table(spark, tables_dir), settings, keep_bodies)
+    return ingest.classified(read_log_table(spark, tables_dir), settings, keep_bodies, texts=texts)
 
 
 def accepted_events(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
@@ -251,6 +251,25 @@ def case_transcripts_job(spark: SparkSession, tables_dir: str, path: str | None
     return spark.read.schema(found.schema).parquet(target)
 
 
+def customer_directory_job(spark: SparkSession, tables_dir: str, path: str | None = None,
+                           settings: Settings = DEFAULTS) -> DataFrame:
+    """Write which customer each conversation key belongs to (``keys/``) and the customers (``customers/``); return these."""
+    cl = classified_log(spark, tables_dir, settings, texts={"contact_name": "c_name", "contact_phone": "c_phone"})
+    events = session.cut_lineage(ingest.ingest_events(cl, "contact_uuid", "contact_name", "contact_phone"))
+    root = _out(spark, path, "customers").rstrip("/")
+    keys = customers.customer_keys(events)
+    keys.write.mode("overwrite").parquet(f"{root}/keys")
+    found = customers.customer_directory(events, spark.read.schema(keys.schema).parquet(f"{root}/keys"), settings)
+    found.write.mode("overwrite").parquet(f"{root}/customers")
+    return spark.read.schema(found.schema).parquet(f"{root}/customers")
+
+
+def frequent_messages_job(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What customers write again and again, and the usual reply to it."""
+    cl = classified_log(spark, tables_dir, settings, texts={"text": "text"})
+    return customers.frequent_messages(ingest.ingest_events(cl, "text"), settings)
+
+
 def rebuilt_cases(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULTS,
                   events_path: str | None = None) -> DataFrame:
     """The whole case table rebuilt from the log, or from published events (not written)."""
