@@ -3,7 +3,9 @@
 Three patterns find assigned, cloud and hexadecimal keys. Long runs of
 identifier characters are also scored by two character Markov models, one of
 random strings and one of ordinary identifiers, both trained from labelled
-samples; a run is a secret when their log-likelihood ratio favours random.
+samples; a run is a secret when their log-likelihood ratio favours random by
+enough for each pair of successive characters, so that a long path does not
+add up to a secret.
 """
 
 from __future__ import annotations
@@ -101,6 +103,9 @@ def _pairs(text: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """For each pair of successive characters, how much likelier (as a logarithm) it is in random strings.
 
+    The unit is the mean over the pairs of the random samples, so that a limit means
+    the same after few samples, which tell less, as after many.
+
     ``samples`` has ``text`` and a boolean ``random``. Where few pairs were seen,
     the second character's own frequency decides; null and characters outside
     the alphabet add nothing.
@@ -116,7 +121,10 @@ def train(samples: DataFrame) -> list[float]:
         alone = [(sum(row[b] for row in rows) + 1) / (total + n) for b in range(n)]
         return [(c + _PRIOR * alone[b]) / (sum(row) + _PRIOR) for row in rows for b, c in enumerate(row)]
 
-    return [math.log(r / o) for r, o in zip(chances(True), chances(False))]
+    odds = [math.log(r / o) for r, o in zip(chances(True), chances(False))]
+    seen = sum(count for (random, _), count in counts.items() if random)
+    mean = sum(count * odds[pair] for (random, pair), count in counts.items() if random) / max(seen, 1)
+    return [x / mean for x in odds] if mean > 0 else odds
 
 
 def labelled_words(documents: DataFrame, sample_documents: int = 1000, id_column: str = "doc_id",
@@ -125,7 +133,9 @@ def labelled_words(documents: DataFrame, sample_documents: int = 1000, id_column
 
     Ordinary are the runs of the characters that the models judge, with all
     their slashes and digits, but for those with the form of a key. As prose
-    has few paths, dates and code names, each run is also shown as part of some.
+    has few paths, dates, code names, acronyms, identifiers and long numbers, each
+    run is also shown as part of some. Keys in hexadecimal digits have a pattern of
+    their own, so they need no random sample.
     The documents are those whose ids have the smallest hashes, so the sample
     is the same in every run.
     """
@@ -138,12 +148,15 @@ def labelled_words(documents: DataFrame, sample_documents: int = 1000, id_column
     day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64("word"), F.lit(12000)).cast("int")), "/yyyy/MM/dd/")
     in_path = F.concat(F.lit("/"), "word", day, F.lower("word"), F.lit("-"), "word", F.lit("_"), "word", F.lit("/"))
     in_code = F.concat(F.lower("word"), F.initcap("word"), F.initcap("word"))
+    start = F.upper(F.substring("word", 1, 4))
+    in_class = F.concat(start, F.initcap("word"), F.initcap("word"))
+    acronyms = F.concat_ws("/", start, F.upper(F.substring("word", 2, 3)), F.upper("word"), start)
+    identifier = F.regexp_replace(F.md5("word"), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    number = F.abs(F.xxhash64("word")).cast("string")
+    ordinary = [F.col("word"), in_path, in_code, in_class, acronyms, identifier, number]
     return word.select(F.explode(F.array(
-        F.struct(F.col("word").alias("text"), F.lit(False).alias("random")),
-        F.struct(in_path.alias("text"), F.lit(False).alias("random")),
-        F.struct(in_code.alias("text"), F.lit(False).alias("random")),
-        F.struct(F.rtrim(F.base64(digest), F.lit("=")).alias("text"), F.lit(True).alias("random")),
-        F.struct(F.sha1("word").alias("text"), F.lit(True).alias("random")))).alias("s")).select("s.*")
+        *[F.struct(text.alias("text"), F.lit(False).alias("random")) for text in ordinary],
+        F.struct(F.rtrim(F.base64(digest), F.lit("=")).alias("text"), F.lit(True).alias("random")))).alias("s")).select("s.*")
 
 
 def log_odds(text: Column, model: list[float]) -> Column:
@@ -155,13 +168,14 @@ def log_odds(text: Column, model: list[float]) -> Column:
 def _judges(model: list[float], least_log_odds: float):
     by_form = [(kind, lambda part: F.lit(True)) for kind in KINDS]
     # A key that has the form of another kind is reported as that kind.
-    return [*by_form, (RANDOM, lambda part: ~part.rlike(f"{KINDS[1].hint}|{KINDS[2].hint}") & (log_odds(part, model) >= least_log_odds))]
+    return [*by_form, (RANDOM, lambda part: ~part.rlike(f"{KINDS[1].hint}|{KINDS[2].hint}") & (log_odds(part, model) >= least_log_odds * (F.length(part) - 1)))]
 
 
-def find_secrets(documents: DataFrame, model: list[float], least_log_odds: float = 10.0, id_column: str = "doc_id",
+def find_secrets(documents: DataFrame, model: list[float], least_log_odds: float = 1 / 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Each row's id and ``secrets``: array of (start, number, end, kind), by start and then kind.
 
+    ``least_log_odds`` is for each pair of characters of a run; random strings have 1 on average.
     Places count code points from 0 and exclude the end. A random run inside an
     assignment is listed as both. A null or empty text has none. Repeated rows
     come back each; other columns are not read.
@@ -171,7 +185,7 @@ def find_secrets(documents: DataFrame, model: list[float], least_log_odds: float
     return documents.select(id_column, F.array_sort(F.concat(*found)).alias("secrets"))
 
 
-def redact(documents: DataFrame, model: list[float], least_log_odds: float = 10.0, text_column: str = "text",
+def redact(documents: DataFrame, model: list[float], least_log_odds: float = 1 / 3, text_column: str = "text",
            mask: str = "[REDACTED]") -> DataFrame:
     """The rows, with all their columns, where ``mask`` stands in the text for every secret."""
     text = F.col(text_column)
