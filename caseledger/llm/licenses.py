@@ -33,6 +33,22 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Label and name of the licences that Creative Commons publishes, in both spellings in use.
+CREATIVE_COMMONS = (
+    ("cc-by", "Attribution"), ("cc-by-nc", "Attribution-Non-Commercial"),
+    ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-sa", "Attribution-Share-Alike"),
+    ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nd", "Attribution-NoDerivs"),
+    ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("cc-by-nc-sa", "Attribution-Non-Commercial-Share-Alike"),
+    ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"),
+)
+
+#: Label and SPDX identifier of licences that source files name in one line.
+SPDX = (
+    ("mit", "MIT"), ("apache-2", "Apache-2.0"), ("bsd", "BSD-2-Clause"), ("bsd", "BSD-3-Clause"), ("isc", "ISC"), ("mpl-2", "MPL-2.0"),
+    ("gpl-2", "GPL-2.0"), ("gpl-3", "GPL-3.0"), ("lgpl-2.1", "LGPL-2.1"), ("lgpl-3", "LGPL-3.0"), ("agpl-3", "AGPL-3.0"),
+    ("cc0", "CC0-1.0"), ("cc-by", "CC-BY-4.0"), ("cc-by-sa", "CC-BY-SA-4.0"), ("unlicense", "Unlicense"),
+)
+
 #: Label and text of the notices that public licences ask authors to put on their work. Words in brackets tell a licence from others.
 TEMPLATES = (
     ("mit", "Released under the MIT License."),
@@ -48,12 +64,7 @@ TEMPLATES = (
             "the following conditions are met"),
     ("cc-by-nc", "Licensed under [CC BY-NC] 4.0."),
     ("cc-by-nc", "licensed under a Creative Commons [Attribution-NonCommercial] 4.0 International License"),
-    *((label, f"licensed under a Creative Commons [{name}] 4.0 International License") for label, name in (
-        ("cc-by", "Attribution"), ("cc-by-nc", "Attribution-Non-Commercial"),
-        ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-sa", "Attribution-Share-Alike"),
-        ("cc-by-nd", "Attribution-NoDerivatives"), ("cc-by-nd", "Attribution-NoDerivs"),
-        ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("cc-by-nc-sa", "Attribution-Non-Commercial-Share-Alike"),
-        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"), ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivs"))),
+    *((label, f"licensed under a Creative Commons [{name}] 4.0 International License") for label, name in CREATIVE_COMMONS),
     *((f"cc-{kind}", f"Licensed under [CC {kind}] 4.0.") for kind in ("by", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd")),
     *((label, f"This work is licensed under the GNU {name} Public License, [{version}].") for label, name, version in (
         ("gpl-3", "General", "v3"), ("gpl-2", "General", "version 2"), ("gpl-2", "General", "v2"),
@@ -65,6 +76,19 @@ TEMPLATES = (
                                    ("lgpl-2.1", "[Lesser] General", "version 2.1"), ("agpl-3", "[Affero] General", "version 3"))),
     ("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla] Public License, [v. 2].0."),
     ("mpl-2", "Licensed under the [Mozilla] Public License, [version 2].0"),
+    *((label, text.format(name)) for label, name in (*CREATIVE_COMMONS, ("cc-by-nc", "Attribution-NonCommercial"))
+      for text in ("Creative Commons [{}] License", "[{}] 3.0 Unported")),
+    *((f"cc-{kind}", f"[CC {kind}] {version}") for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd") for version in ("3.0", "4.0")),
+    ("cc0", "[CC0] 1.0"),
+    ("gpl-2", "GNU General Public License [Version 2], June 1991"),
+    ("gpl-3", "GNU General Public License [Version 3], 29 June 2007"),
+    ("lgpl-2.1", "GNU [Lesser] General Public License [Version 2.1], February 1999"),
+    ("lgpl-3", "GNU [Lesser] General Public License [Version 3], 29 June 2007"),
+    ("agpl-3", "GNU [Affero] General Public License [Version 3], 19 November 2007"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, [provided that the above copyright notice] and this permission notice appear in all copies."),
+    ("unlicense", "This is free and unencumbered software released into the [public domain]."),
+    *((label, f"SPDX-License-Identifier: [{name}]") for label, name in SPDX),
 )
 
 

@@ -72,3 +72,21 @@ def test_neighbouring_licences_are_told_apart(spark):
     }
     found = licenses.scan(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(expected)], SCHEMA)).collect()
     assert {r[0]: [s.label for s in r.spans] for r in found} == {i: [x] if x else [] for i, x in enumerate(expected.values())}
+
+
+def test_short_notices_titles_and_identifiers(spark):
+    expected = {
+        "Creative Commons Attribution-ShareAlike License 4.0; additional terms may apply": "cc-by-sa",
+        "Creative Commons Attribution License": "cc-by", "Photo: Attribution 3.0 Unported": "cc-by",
+        "Attribution-NonCommercial 3.0 Unported": "cc-by-nc", "Image by A. Writer, CC BY-SA 3.0": "cc-by-sa", "(CC BY 4.0)": "cc-by",
+        "To the public domain under CC0 1.0": "cc0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl-3",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991": "gpl-2", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "lgpl-3",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "// SPDX-License-Identifier: Apache-2.0": "apache-2", "# SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Private": None,
+        "The public domain is free software for any purpose": None, "Attribution of 3.0 points": None,
+    }
+    found = licenses.scan(spark.createDataFrame([(i, t, "", "") for i, t in enumerate(expected)], SCHEMA)).collect()
+    assert {r[0]: [s.label for s in r.spans] for r in found} == {i: [x] if x else [] for i, x in enumerate(expected.values())}
