@@ -158,3 +158,11 @@ def test_archive_keeps_first_delivery(spark):
     assert rows["m-1"]["payload"] == json.dumps(BODIES[0])
     assert rows["m-3"]["status"] == "sent"
     assert "m-16" not in rows and "m-13" not in rows
+
+
+def test_few_repeats_are_found_without_a_shuffle_of_the_events(spark, small_dir, capsys):
+    from caseledger.sources.event_log import read_log_table
+
+    cl = ingest.classified(read_log_table(spark, small_dir))
+    ingest.deduplicated(cl).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
