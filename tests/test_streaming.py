@@ -247,3 +247,16 @@ def test_log_without_an_accepted_event(spark, out_dir):
     assert log_jobs.ingest_webhook_log(spark, out_dir).count() == 0
     assert log_jobs.build_conversation_cases(spark, out_dir).count() == 0
     assert jobs.stream_ingest_job(spark, out_dir).count() == 0
+
+
+def test_a_stream_with_enough_splits_is_not_shuffled_before_parsing(spark, small_dir, out_dir, capsys):
+    from caseledger.sources.event_log import normalize_log, stream_event_log, waiting_log
+
+    few, many = os.path.join(out_dir, "few"), os.path.join(out_dir, "many")
+    log = read_log_table(spark, small_dir)
+    log.coalesce(1).write.parquet(few)
+    # Files are read together up to 4 MB each, counted with the cost of opening one.
+    log.repartition(4 * spark.sparkContext.defaultParallelism).write.parquet(many)
+    assert not ingest.enough_splits(waiting_log(spark, few)) and ingest.enough_splits(waiting_log(spark, many))
+    ingest.classify(normalize_log(stream_event_log(spark, many)), is_spread=True).select("seq", "kind").explain()
+    assert "Exchange" not in capsys.readouterr().out
