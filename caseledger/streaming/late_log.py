@@ -24,7 +24,7 @@ from caseledger import session
 from caseledger.operators import cases, ingest
 from caseledger.schemas import CASE, EVENT, EVENT_COLUMNS, LONG, TEXT, columns
 from caseledger.settings import DEFAULTS, Settings
-from caseledger.sources.event_log import normalize_log, stream_event_log
+from caseledger.sources.event_log import normalize_log, stream_event_log, waiting_log
 from caseledger.streaming.store import BatchStore
 
 _BUCKET = T.StructField("bucket", T.IntegerType())
@@ -52,12 +52,11 @@ class LateBatch:
             return [r.bucket for r in rows.select("bucket").distinct().collect()]
 
         # Run once: the state of seen rows belongs to this batch.
-        cl = ingest.classified(session.cut_lineage(batch), self.settings)
-        new = session.cut_lineage(ingest.ingest_events(cl))
+        new = session.stored(ingest.ingest_events(session.stored(batch)))
         messages = new.where("message_uuid IS NOT NULL").select("message_uuid", "seq", "conversation_href", bucket_of("message_uuid"))
         in_uuids = touched(messages)
         known = self.store.current(spark, before, "uuids", UUIDS, "bucket", in_uuids)
-        met = session.cut_lineage(messages.join(
+        met = session.stored(messages.join(
             known.select("message_uuid", F.struct("seq", "conversation_href").alias("old")), "message_uuid", "left"))
         repeats = met.where("old.seq < seq").select("seq")
         counting = met.where("old IS NULL OR seq < old.seq")
@@ -67,7 +66,7 @@ class LateBatch:
             "uuids", batch_id, "bucket", in_uuids)
 
         accepted = new.join(repeats, "seq", "left_anti").select(*EVENT_COLUMNS)
-        changed = session.cut_lineage(accepted.select("conversation_href").union(replaced.select("conversation_href")).distinct()
+        changed = session.stored(accepted.select("conversation_href").union(replaced.select("conversation_href")).distinct()
                                       .select("conversation_href", bucket_of("conversation_href")))
         in_events = touched(changed)
         stored = self.store.current(spark, before, "events", EVENTS, "bucket", in_events)
@@ -92,8 +91,12 @@ def run(spark: SparkSession, log_dir: str, root: str | None = None, fmt: str = "
     session.prepare(spark)
     root = (root or session.scratch_path(spark, "late-log")).rstrip("/")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    log = normalize_log(stream_event_log(spark, log_dir, fmt, max_files_per_trigger=max_files_per_trigger)).dropDuplicates(["seq"])
-    (log.writeStream.foreachBatch(LateBatch(root, settings)).option("checkpointLocation", f"{root}/_checkpoints/late")
+    log = normalize_log(stream_event_log(spark, log_dir, fmt, max_files_per_trigger=max_files_per_trigger))
+    is_spread = not max_files_per_trigger and ingest.enough_splits(waiting_log(spark, log_dir, fmt))
+    # Bodies are parsed where they are read, so that only the events' columns are shuffled and kept.
+    events = (ingest.classified(log, settings, materialize=False, is_spread=is_spread)
+              .select(*EVENT_COLUMNS, "kept", "stage_outcome").dropDuplicates(["seq"]))
+    (events.writeStream.foreachBatch(LateBatch(root, settings)).option("checkpointLocation", f"{root}/_checkpoints/late")
      .trigger(availableNow=True).start().awaitTermination())
     return case_table(spark, root)
 

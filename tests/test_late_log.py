@@ -38,3 +38,22 @@ def test_any_order_of_files_gives_the_same_cases(spark, small_dir, out_dir):
     land("c.json", lines[:320])
     land("b-again.json", lines[600:])
     assert _rows(late_log.run(spark, landing, root)) == _built(log)
+
+
+def test_bodies_are_parsed_before_rows_are_compared_and_kept(spark, small_dir, out_dir, monkeypatch):
+    seen = []
+
+    class Batch:
+        def __init__(self, *_):
+            pass
+
+        def __call__(self, batch, batch_id):
+            seen.append(batch.columns)
+            batch.write.format("noop").mode("overwrite").save()
+
+    landing = os.path.join(out_dir, "landing")
+    read_log_table(spark, small_dir).limit(20).write.json(landing)
+    monkeypatch.setattr(late_log, "LateBatch", Batch)
+    monkeypatch.setattr(late_log, "case_table", lambda *_: None)
+    late_log.run(spark, landing, os.path.join(out_dir, "run"))
+    assert seen and all("body" not in columns for columns in seen)
