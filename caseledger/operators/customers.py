@@ -89,7 +89,7 @@ def frequent_messages(events: DataFrame, settings: Settings = DEFAULTS) -> DataF
     # Read backwards, the next outbound message is the one before.
     order = time_slice(messages.select("seq", "received_at", CONV, "kind"), "received_at", settings.scan_slice_seconds).select(
         "seq", CONV, "kind", (-F.col("seq")).alias("back"), (-F.col("slice")).alias("slice"))
-    next_sent = previous_values(order, [CONV], "back", "slice", {"reply_seq": F.when(F.col("kind") == "S", F.col("seq"))}).where(
+    next_sent = previous_values(order.where("slice IS NOT NULL"), [CONV], "back", "slice", {"reply_seq": F.when(F.col("kind") == "S", F.col("seq"))}).where(
         "kind = 'I' AND reply_seq IS NOT NULL").select("seq", "reply_seq")
     replies = messages.where("kind = 'S' AND wording IS NOT NULL").select(
         F.col("seq").alias("reply_seq"), F.col("wording").alias("reply"))

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from caseledger import session
 from caseledger.operators import cases, ingest
 from caseledger.schemas import CASE_COLUMNS
 from caseledger.settings import Settings
@@ -165,18 +166,33 @@ def test_random_logs_match_sequential_model(spark):
     for i, r in enumerate(sorted(rows, key=lambda r: (ms(r["received_at"]), r["seq"]))):
         r["seq"] = i + 1
     # One-hour slices spread each conversation over many scan slices.
-    _compare(_build(spark, rows, Settings(scan_slice_seconds=3600)), case_model.build_cases(rows))
+    _compare(_build(spark, rows, Settings(scan_slice_seconds=3600, whole_conversation_events=0)), case_model.build_cases(rows))
 
 
 def test_tiny_slices_match_one_slice(spark):
     rows = _random_log(random.Random(99), n_conv=3, n_events=200, prefix="sl")
     for i, r in enumerate(sorted(rows, key=lambda r: (ms(r["received_at"]), r["seq"]))):
         r["seq"] = i + 1
-    fine = _build(spark, rows, Settings(scan_slice_seconds=1))
-    coarse = _build(spark, rows, Settings(scan_slice_seconds=10**9))
+    fine = _build(spark, rows, Settings(scan_slice_seconds=1, whole_conversation_events=0))
+    coarse = _build(spark, rows, Settings(scan_slice_seconds=10**9, whole_conversation_events=0))
     assert [normalize_row(r) for r in fine] == [normalize_row(r) for r in coarse]
 
 
+def test_busy_and_quiet_conversations_match_sequential_model(spark):
+    rows = _random_log(random.Random(5), n_conv=2, n_events=200, prefix="busy") + _random_log(
+        random.Random(6), n_conv=3, n_events=40, prefix="quiet")
+    for i, r in enumerate(sorted(rows, key=lambda r: (ms(r["received_at"]), r["seq"]))):
+        r["seq"] = i + 1
+    _compare(_build(spark, rows, Settings(scan_slice_seconds=3600, whole_conversation_events=50)), case_model.build_cases(rows))
+
+
+def test_whole_events_are_shuffled_once_for_their_cases(spark, small_dir):
+    events = ingest.ingest_events(ingest.classified(read_log_table(spark, small_dir)))
+    plan = cases.segmented(session.stored(events))._jdf.queryExecution().optimizedPlan().toString()
+    # A join by segment would send every event, with all its columns, a second time.
+    assert "seg#" not in "".join(line for line in plan.splitlines() if "Join" in line), plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_real_log_matches_sequential_model(spark, data_root, folder):
     import os
