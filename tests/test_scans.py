@@ -39,3 +39,17 @@ def test_running_sums_and_previous_values_match_brute_force(spark):
             if w is not None:
                 last[key] = w
         assert got == want
+
+
+def test_keys_without_slices_are_scanned_whole(spark):
+    rows = [(key, seq, None if key == "b" else part, v, w) for key, seq, part, v, w in _data(7)]
+    df = spark.createDataFrame(rows, "k string, seq long, slice long, v long, w string")
+    sums = running_sums(df, ["k"], "seq", "slice", {"upto": F.col("v")})
+    prev = previous_values(sums, ["k"], "seq", "slice", {"p": F.when(F.col("w").isNotNull(), F.struct("w"))})
+    got = {r["seq"]: (r["upto"], r["p"]["w"] if r["p"] else None) for r in prev.collect()}
+    total, last, want = defaultdict(int), {}, {}
+    for key, seq, _, v, w in rows:
+        total[key] += v
+        want[seq] = (total[key], last.get(key))
+        last[key] = w or last.get(key)
+    assert got == want
