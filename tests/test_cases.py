@@ -193,6 +193,12 @@ def test_whole_events_are_shuffled_once_for_their_cases(spark, small_dir):
     assert "seg#" not in "".join(line for line in plan.splitlines() if "Join" in line), plan
 
 
+def test_message_uuids_are_not_kept_with_the_cases(spark):
+    events = events_df(spark, [event(1, "I", "c1", at(0)), event(2, "S", "c1", at(9), agent="a")])
+    assert "message_uuid" in events.columns
+    assert "message_uuid" not in cases.segmented(events).columns
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_real_log_matches_sequential_model(spark, data_root, folder):
     import os
