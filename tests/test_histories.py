@@ -61,3 +61,7 @@ def test_texts_of_messages(spark):
     log = spark.createDataFrame([(i, at(i), json.dumps(b)) for i, b in enumerate(bodies)], "seq long, received_at timestamp, body string")
     found = ingest.message_texts(ingest.classified(log, keep_bodies="messages")).orderBy("seq").collect()
     assert [tuple(r) for r in found] == [(0, " Hi​ ", 2), (1, None, 0), (2, "", 0)]
+    # The log need not keep the bodies for it, nor parse them twice.
+    parsed = ingest.classified(log, texts={"text": "text"}, with_attachments=True)
+    assert parsed.where("body IS NOT NULL").count() == 0
+    assert ingest.message_texts(parsed).orderBy("seq").collect() == found
