@@ -166,3 +166,14 @@ def test_few_repeats_are_found_without_a_shuffle_of_the_events(spark, small_dir,
     cl = ingest.classified(read_log_table(spark, small_dir))
     ingest.deduplicated(cl).explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_repeats_within_a_batch_and_of_earlier_ones(spark):
+    """The uuids are made up for the test: b comes twice, c came in an earlier batch, d did and comes twice."""
+    rows = [(1, "I", "a"), (2, "S", "b"), (3, "I", "b"), (4, "I", "c"), (5, "I", "d"), (6, "I", "d"), (7, "O", None)]
+    candidates = spark.createDataFrame(rows, "seq long, kind string, message_uuid string")
+    repeats = lambda marked: {r["seq"] for r in marked.where("is_repeat").collect()}
+    assert repeats(ingest.mark_repeats(candidates)) == {3, 6}
+    new = spark.createDataFrame([("a",), ("b",)], "message_uuid string")
+    marked = ingest.mark_repeats(candidates, new)
+    assert marked.count() == len(rows) and repeats(marked) == {3, 4, 5, 6}
