@@ -229,3 +229,15 @@ def test_opened_and_inferred_cases_partition_the_case_table(spark, small_dir):
     inferred = {r["open_seq"] for r in log_jobs.inferred_cases_job(spark, small_dir).collect()}
     built = {r["open_seq"] for r in log_jobs.rebuilt_cases(spark, small_dir).collect()}
     assert not opened & inferred and opened | inferred == built
+
+
+def test_close_times_need_no_scan_of_the_owners(spark, capsys):
+    """The owner's changes are put in order only for callers that select the assignment time."""
+    rows = [event(1, "O", "c1", at(0), agent="a"), event(2, "X", "c1", at(100), has_agent=False)]
+    built = cases.case_rows(session.stored(cases.segmented(events_df(spark, rows))))
+    built.select("open_seq", "assigned_at_utc").explain()
+    assert "Window" in capsys.readouterr().out
+    closes = built.select("open_seq", "duration_seconds")
+    closes.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert [tuple(r) for r in closes.collect()] == [(1, 100)]
